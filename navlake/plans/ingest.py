@@ -54,31 +54,57 @@ LOAD_SCHEMA = T.StructType([
 ])
 
 
-def _pages_until(listings: DataFrame, fetched_at=None) -> DataFrame:
+def _pages_until(pages: DataFrame, fetched_at=None) -> DataFrame:
     if fetched_at is None:
-        return listings
-    return listings.where(F.col("fetched_at") <= F.lit(fetched_at).cast("timestamp_ntz"))
+        return pages
+    return pages.where(F.col("fetched_at") <= F.lit(fetched_at).cast("timestamp_ntz"))
+
+
+class Manifests:
+    """Parsed listings: ``html`` (register and quote pages) and ``rates`` (rate folder pages).
+
+    Parsing is lazy by default; :meth:`materialized` writes both manifests to
+    the store's staging folder once, for jobs that consult them many times.
+    """
+
+    def __init__(self, listings: DataFrame, html: DataFrame | None = None, rates: DataFrame | None = None):
+        self.listings = listings
+        self.html = html if html is not None else listing_manifest(listings)
+        self.rates = rates if rates is not None else \
+            rate_listing_manifest(listings).withColumn("source", F.lit("rates"))
+
+    @classmethod
+    def materialized(cls, store: Store, listings: DataFrame) -> "Manifests":
+        lazy = cls(listings)
+        return cls(listings, store._stage(lazy.html, "manifest-html"), store._stage(lazy.rates, "manifest-rates"))
+
+
+def _manifests(landed: Landed, manifests: Manifests | None) -> Manifests:
+    return manifests if manifests is not None else Manifests(landed.listings)
 
 
 # -- register ------------------------------------------------------------------
 
-def register_file(listings: DataFrame, fetched_at=None) -> str | None:
+def register_file(manifests: Manifests, fetched_at=None) -> str | None:
     """Name of the register file to load: the newest register page's file modified last."""
-    manifest = listing_manifest(_pages_until(listings, fetched_at).where(F.col("source") == "register"))
-    chosen = latest_listed_file(newest_listing(manifest, "register")).select("file_name").collect()
+    pages = _pages_until(manifests.html.where(F.col("source") == "register"), fetched_at)
+    chosen = latest_listed_file(newest_listing(pages, "register")).select("file_name").collect()
     return chosen[0]["file_name"] if chosen else None
 
 
-def refresh_register(store: Store, landed: Landed, fetched_at=None) -> str | None:
+def refresh_register(store: Store, landed: Landed, fetched_at=None, manifests: Manifests | None = None,
+                     loaded_file: str | None = None) -> str | None:
     """Replace the funds table from the newest register file (as of ``fetched_at``).
 
     Also replaces the register quarantine with the file's lines that do not
-    become funds. Returns the loaded file name, or None when no page lists one
-    (the funds table is then left as it is).
+    become funds. Returns the chosen file name, or None when no page lists one
+    (the funds table is then left as it is). When the chosen file is
+    ``loaded_file`` (the one the funds table already comes from) nothing is
+    rewritten, since the same file gives the same funds.
     """
-    name = register_file(landed.listings, fetched_at)
-    if name is None:
-        return None
+    name = register_file(_manifests(landed, manifests), fetched_at)
+    if name is None or name == loaded_file:
+        return name
     lines = landed.fund_register.where(F.col("file_name") == name)
     store.replace_funds(funds_from_lines(lines))
     store.replace_register_rejects(register_rejects(lines))
@@ -87,9 +113,9 @@ def refresh_register(store: Store, landed: Landed, fetched_at=None) -> str | Non
 
 # -- quotes ----------------------------------------------------------------------
 
-def quote_listing_files(listings: DataFrame, fetched_at=None) -> DataFrame:
+def quote_listing_files(manifests: Manifests, fetched_at=None) -> DataFrame:
     """Manifest rows of the newest archive page and the newest monthly page."""
-    manifest = listing_manifest(_pages_until(listings, fetched_at).where(F.col("source").isin(*QUOTE_SOURCES)))
+    manifest = _pages_until(manifests.html.where(F.col("source").isin(*QUOTE_SOURCES)), fetched_at)
     return newest_listing(manifest, "daily_hist").unionByName(newest_listing(manifest, "daily"))
 
 
@@ -163,9 +189,9 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
     return {"members": members_path, "files": len(loads), "rejects": rejects_path}
 
 
-def refresh_quotes_full(store: Store, landed: Landed, fetched_at=None) -> dict:
+def refresh_quotes_full(store: Store, landed: Landed, fetched_at=None, manifests: Manifests | None = None) -> dict:
     """Load every file version of the newest archive and monthly listings."""
-    files = _with_source_rank(quote_listing_files(landed.listings, fetched_at))
+    files = _with_source_rank(quote_listing_files(_manifests(landed, manifests), fetched_at))
     return load_quote_versions(store, landed.quote_rows, ordered_loads(files), "full")
 
 
@@ -181,29 +207,29 @@ def changed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.where(listed_day > F.coalesce(F.col("last_modified"), F.lit(NO_DATE))).drop("last_modified")
 
 
-def refresh_quotes_incremental_run(store: Store, landed: Landed, fetched_at) -> dict:
+def refresh_quotes_incremental_run(store: Store, landed: Landed, fetched_at,
+                                   manifests: Manifests | None = None) -> dict:
     """Load the quote files of the fetch at ``fetched_at`` that changed since the ledger."""
-    pages = landed.listings.where(F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
-    files = listing_manifest(pages.where(F.col("source").isin(*QUOTE_SOURCES)))
+    html = _manifests(landed, manifests).html
+    files = html.where((F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
+                       & F.col("source").isin(*QUOTE_SOURCES))
     changed = changed_files(_with_source_rank(files), store.ledger())
     return load_quote_versions(store, landed.quote_rows, ordered_loads(changed), "incr")
 
 
 # -- rates -----------------------------------------------------------------------
 
-def listed_rate_names(listings: DataFrame, fetched_at=None, exact: bool = False) -> DataFrame:
+def listed_rate_names(manifests: Manifests, fetched_at=None, exact: bool = False) -> DataFrame:
     """Distinct file names of the newest rates page (or of the page fetched at ``fetched_at``)."""
     if exact:
-        pages = listings.where(F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
+        page = manifests.rates.where(F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
     else:
-        pages = _pages_until(listings, fetched_at)
-    manifest = rate_listing_manifest(pages)
-    page = newest_listing(manifest.withColumn("source", F.lit("rates")), "rates")
+        page = newest_listing(_pages_until(manifests.rates, fetched_at), "rates")
     return page.select("file_name").distinct()
 
 
 def refresh_rates(store: Store, landed: Landed, fetched_at=None, only_unseen: bool = False,
-                  exact_fetch: bool = False) -> int:
+                  exact_fetch: bool = False, manifests: Manifests | None = None) -> int:
     """Load the listed rate files; returns the number of dates appended.
 
     With ``only_unseen`` only names not yet in the ledger are handled, as a
@@ -211,10 +237,12 @@ def refresh_rates(store: Store, landed: Landed, fetched_at=None, only_unseen: bo
     1900-01-01 after the rates are appended; names that give no rate go to the
     ``rate_rejects`` quarantine.
     """
-    names = listed_rate_names(landed.listings, fetched_at, exact_fetch)
+    names = listed_rate_names(_manifests(landed, manifests), fetched_at, exact_fetch)
     if only_unseen:
         names = names.join(store.ledger().select("file_name"), "file_name", "left_anti")
     names = store._stage(names, "rate-names")
+    if names.limit(1).count() == 0:
+        return 0
     files = distinct_files(landed.rate_files.join(names, "file_name", "left_semi"))
     parsed = parse_rate_files(files)
     added = store.append_rates(rates_from_parsed(parsed))
@@ -258,18 +286,24 @@ def fetch_times(listings: DataFrame) -> list:
     return [r["fetched_at"] for r in listings.select("fetched_at").distinct().orderBy("fetched_at").collect()]
 
 
-def refresh_fetch(store: Store, landed: Landed, fetched_at, quotes: bool = True, rates: bool = True) -> dict:
-    """One scheduled run: the register first (quotes are filtered by it), then quotes, then rates."""
+def refresh_fetch(store: Store, landed: Landed, fetched_at, quotes: bool = True, rates: bool = True,
+                  manifests: Manifests | None = None, loaded_register: str | None = None) -> dict:
+    """One scheduled run: the register first (quotes are filtered by it), then quotes, then rates.
+
+    ``loaded_register`` names the register file the funds table already holds,
+    so an unchanged register is not rewritten.
+    """
     store.create_tables()
-    reg = None
-    has_register = landed.listings.where(
+    manifests = _manifests(landed, manifests)
+    out = {"register": loaded_register}
+    has_register = manifests.html.where(
         (F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz")) & (F.col("source") == "register")
     ).limit(1).count() > 0
     if has_register:
-        reg = refresh_register(store, landed, fetched_at)
-    out = {"register": reg}
+        out["register"] = refresh_register(store, landed, fetched_at, manifests, loaded_register)
     if quotes:
-        out["quotes"] = refresh_quotes_incremental_run(store, landed, fetched_at)
+        out["quotes"] = refresh_quotes_incremental_run(store, landed, fetched_at, manifests)
     if rates:
-        out["rates"] = refresh_rates(store, landed, fetched_at, only_unseen=True, exact_fetch=True)
+        out["rates"] = refresh_rates(store, landed, fetched_at, only_unseen=True, exact_fetch=True,
+                                     manifests=manifests)
     return out

@@ -40,9 +40,10 @@ def loaded_store(spark: SparkSession, folder: str) -> tuple[Store, dict]:
             landed = Landed(spark, folder)
             store = Store(spark, new_work_path(spark, "store"))
             store.create_tables()
-            info = {"register": ingest.refresh_register(store, landed)}
-            info["quotes"] = ingest.refresh_quotes_full(store, landed)
-            info["rates"] = ingest.refresh_rates(store, landed)
+            manifests = ingest.Manifests.materialized(store, landed.listings)
+            info = {"register": ingest.refresh_register(store, landed, manifests=manifests)}
+            info["quotes"] = ingest.refresh_quotes_full(store, landed, manifests=manifests)
+            info["rates"] = ingest.refresh_rates(store, landed, manifests=manifests)
             ingest.load_index_prices(store, landed)
             _stores[key] = (store, info)
         return _stores[key]
@@ -175,8 +176,13 @@ def replay_fetches(spark: SparkSession, folder: str, rates: bool) -> Store:
     """Run every saved fetch in order as a scheduled run against a new store."""
     landed = Landed(spark, folder)
     store = Store(spark, new_work_path(spark, "replay"))
+    store.create_tables()
+    manifests = ingest.Manifests.materialized(store, landed.listings)
+    register = None
     for fetched_at in ingest.fetch_times(landed.listings):
-        ingest.refresh_fetch(store, landed, fetched_at, quotes=True, rates=rates)
+        out = ingest.refresh_fetch(store, landed, fetched_at, quotes=True, rates=rates,
+                                   manifests=manifests, loaded_register=register)
+        register = out["register"]
     return store
 
 
