@@ -20,7 +20,13 @@ from navlake.operators.common import broadcast_if_small
 from navlake.operators.correlation import DEFAULT_BLOCK_SIZE
 from navlake.operators.correlation import all_pairs_correlation as blocked_pairs
 from navlake.operators.rates import RATE_SERIES
-from navlake.plans.ingest import INDEX_SERIES
+from navlake.plans.ingest import (
+    INDEX_SERIES,
+    LOAD_INDEX_PRICES_SQL,
+    REFRESH_QUOTES_FULL_SQL,
+    REFRESH_RATES_SQL,
+    REFRESH_REGISTER_SQL,
+)
 from navlake.plans.store import Store
 
 BENCHMARKS = (RATE_SERIES, INDEX_SERIES)
@@ -311,3 +317,77 @@ def compare_correlations(store: Store, requests: DataFrame) -> DataFrame:
         .select("request_id", "series_a", "series_b",
                 F.coalesce("n_obs", F.lit(0)).cast("long").alias("n_obs"), "correlation")
     )
+
+
+# -- reference SQL (DuckDB, over views named after the landed tables), used by the tests --
+
+#: Reference SQL of :func:`series_returns_all`.
+SERIES_RETURNS_ALL_SQL = f"""
+WITH quotes AS ({REFRESH_QUOTES_FULL_SQL}),
+rates AS ({REFRESH_RATES_SQL}),
+idx AS ({LOAD_INDEX_PRICES_SQL}),
+prices AS (SELECT fund_id AS series_id, date, quota AS price FROM quotes
+           UNION ALL SELECT series_id, date, adj_close FROM idx),
+prev AS (SELECT *, last_value(price IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY date
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p0 FROM prices),
+f AS (SELECT series_id, date,
+             CASE WHEN price IS NULL OR p0 IS NULL THEN 1.0
+                  WHEN p0 = 0 AND price = 0 THEN 1.0
+                  WHEN p0 = 0 THEN NULL
+                  WHEN price / p0 <= 0 THEN NULL
+                  ELSE price / p0 END AS factor FROM prev
+      UNION ALL SELECT series_id, date, factor FROM rates),
+r AS (SELECT *, CASE WHEN factor > 0 THEN ln(factor) END AS log_return FROM f)
+SELECT series_id, date, factor, log_return, log_return IS NOT NULL AS is_valid,
+       exp(coalesce(sum(log_return) OVER (PARTITION BY series_id ORDER BY date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)) AS nav
+FROM r
+"""
+
+#: Reference SQL of :func:`monthly_returns`.
+MONTHLY_RETURNS_SQL = f"""
+SELECT series_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       100 * (exp(coalesce(sum(log_return), 0)) - 1) AS return_pct, count(log_return) AS n_obs
+FROM ({SERIES_RETURNS_ALL_SQL}) GROUP BY ALL
+"""
+
+#: Reference SQL of :func:`yearly_returns`.
+YEARLY_RETURNS_SQL = f"""
+SELECT series_id, CAST(year(date) AS INTEGER) AS year, 100 * (exp(coalesce(sum(log_return), 0)) - 1) AS return_pct
+FROM ({SERIES_RETURNS_ALL_SQL}) GROUP BY ALL
+"""
+
+
+def _scorecard_all_funds_sql(benchmark: str) -> str:
+    return f"""
+WITH r AS ({SERIES_RETURNS_ALL_SQL}),
+funds AS ({REFRESH_REGISTER_SQL}),
+cal AS (SELECT date FROM r WHERE series_id = '{benchmark}'),
+n AS (SELECT count(*) AS n FROM cal),
+series AS (SELECT DISTINCT series_id, false AS is_benchmark FROM r WHERE series_id NOT IN ('cdi', 'ibov')
+           UNION ALL SELECT '{benchmark}', true),
+rows_ AS (SELECT series_id, log_return FROM r WHERE date IN (SELECT date FROM cal) AND log_return IS NOT NULL
+          AND (series_id NOT IN ('cdi', 'ibov') OR series_id = '{benchmark}')),
+agg AS (SELECT series_id, stddev_samp(log_return) AS sd, count(*) AS k, min(log_return) AS mn,
+               max(log_return) AS mx, sum(log_return) AS s FROM rows_ GROUP BY series_id),
+st AS (SELECT s.series_id, s.is_benchmark,
+              100 * sqrt(252) * CASE WHEN a.k >= 2 THEN CASE WHEN a.mn = a.mx THEN 0 ELSE a.sd END END AS volatility_pct,
+              CASE WHEN n.n > 0 THEN 100 * (exp(252 * coalesce(a.s, 0) / n.n) - 1) END AS annual_return_pct,
+              100 * (exp(coalesce(a.s, 0)) - 1) AS total_return_pct
+       FROM series s LEFT JOIN agg a USING (series_id) CROSS JOIN n)
+SELECT st.series_id, st.is_benchmark,
+       CASE WHEN st.series_id IN ('cdi', 'ibov') THEN upper(st.series_id)
+            ELSE nullif(regexp_extract(f.name, '^\\s*(\\S+)', 1), '') END AS label,
+       st.volatility_pct,
+       CASE WHEN st.volatility_pct IS NOT NULL AND st.volatility_pct <> 0
+            THEN (st.annual_return_pct - (SELECT annual_return_pct FROM st WHERE is_benchmark)) / st.volatility_pct
+       END AS sharpe,
+       st.annual_return_pct, st.total_return_pct
+FROM st LEFT JOIN funds f ON f.fund_id = st.series_id
+"""
+
+
+#: Reference SQL of :func:`scorecard_all_funds` against the reference rate.
+SCORECARD_ALL_FUNDS_CDI_SQL = _scorecard_all_funds_sql("cdi")
+#: Reference SQL of :func:`scorecard_all_funds` against the stock index.
+SCORECARD_ALL_FUNDS_IBOV_SQL = _scorecard_all_funds_sql("ibov")

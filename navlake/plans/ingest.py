@@ -34,6 +34,8 @@ from navlake.operators.register import funds_from_lines, register_rejects
 from navlake.plans.store import MEMBERS_SCHEMA, NO_DATE, QUOTE_REJECTS_SCHEMA, RATE_REJECTS_SCHEMA, Store
 from navlake.sources.landed import Landed
 from navlake.sources.listings import (
+    LISTING_MANIFEST_SQL,
+    RATE_LISTING_MANIFEST_SQL,
     latest_listed_file,
     listing_manifest,
     newest_listing,
@@ -307,3 +309,126 @@ def refresh_fetch(store: Store, landed: Landed, fetched_at, quotes: bool = True,
         out["rates"] = refresh_rates(store, landed, fetched_at, only_unseen=True, exact_fetch=True,
                                      manifests=manifests)
     return out
+
+
+# -- reference SQL (DuckDB, over views named after the landed tables), used by the tests --
+
+_NEWEST_REGISTER_LINES_SQL = f"""
+WITH m AS ({LISTING_MANIFEST_SQL}),
+newest AS (SELECT listing_id FROM m WHERE source = 'register' ORDER BY fetched_at DESC, listing_id DESC LIMIT 1),
+pick AS (SELECT file_name FROM m WHERE listing_id IN (SELECT listing_id FROM newest) AND listed_at IS NOT NULL
+         ORDER BY listed_at DESC, position LIMIT 1)
+SELECT *,
+  CASE WHEN sit IS DISTINCT FROM 'EM FUNCIONAMENTO NORMAL' THEN 'not_normal'
+       WHEN condom IS DISTINCT FROM 'Aberto' THEN 'not_open'
+       WHEN vl_patrim_liq = 0 THEN 'no_equity' END AS filter_reason
+FROM fund_register WHERE file_name IN (SELECT file_name FROM pick)
+"""
+
+#: Reference SQL of :func:`refresh_register`.
+REFRESH_REGISTER_SQL = f"""
+SELECT cnpj_fundo AS fund_id, denom_social AS name, classe AS fund_class, rentab_fundo AS target_index,
+       CASE WHEN taxa_perfm IS NULL OR isnan(taxa_perfm) THEN 0.0 ELSE taxa_perfm END AS performance_fee,
+       CASE WHEN taxa_adm IS NULL OR isnan(taxa_adm) THEN 0.0 ELSE taxa_adm END AS admin_fee
+FROM (SELECT *, row_number() OVER (PARTITION BY cnpj_fundo ORDER BY line_no DESC) AS rk
+      FROM ({_NEWEST_REGISTER_LINES_SQL}) WHERE filter_reason IS NULL)
+WHERE rk = 1
+"""
+
+#: Reference SQL of the register quarantine written by :func:`refresh_register`.
+REGISTER_LOAD_REJECTS_SQL = f"""
+SELECT file_name, line_no, cnpj_fundo,
+       coalesce(filter_reason, CASE WHEN line_no < max(CASE WHEN filter_reason IS NULL THEN line_no END)
+                                    OVER (PARTITION BY cnpj_fundo) THEN 'superseded' END) AS reason
+FROM ({_NEWEST_REGISTER_LINES_SQL})
+QUALIFY reason IS NOT NULL
+"""
+
+_NEWEST_RATE_FILES_SQL = f"""
+WITH rm AS ({RATE_LISTING_MANIFEST_SQL}),
+newest AS (SELECT listing_id FROM rm ORDER BY fetched_at DESC, listing_id DESC LIMIT 1),
+names AS (SELECT DISTINCT file_name FROM rm WHERE listing_id IN (SELECT listing_id FROM newest)),
+files AS (SELECT file_name, arg_min(content, landed_at) AS content FROM rate_files
+          WHERE file_name IN (SELECT file_name FROM names) GROUP BY file_name),
+parsed AS (
+  SELECT n.file_name, f.content IS NOT NULL AS landed,
+         CASE WHEN regexp_full_match(substr(n.file_name, 1, 8), '[0-9]{{8}}')
+              THEN CAST(try_strptime(substr(n.file_name, 1, 8), '%Y%m%d') AS DATE) END AS d,
+         regexp_replace(regexp_extract(f.content, '^([^\\r\\n]*)', 1), '^\\s+|\\s+$', '', 'g') AS line
+  FROM names n LEFT JOIN files f USING (file_name)),
+valid AS (SELECT file_name, d, CAST(regexp_replace(line, '^[+]', '') AS BIGINT) AS raw FROM parsed
+          WHERE landed AND d IS NOT NULL AND regexp_full_match(line, '[+-]?[0-9]+'))
+"""
+
+#: Reference SQL of :func:`refresh_rates`.
+REFRESH_RATES_SQL = f"""
+{_NEWEST_RATE_FILES_SQL}
+SELECT 'cdi' AS series_id, d AS date, CAST(raw AS DOUBLE) / 100.0 AS annual_pct,
+       pow(1.0 + CAST(raw AS DOUBLE) / 100.0 / 100.0, 1.0 / 252) AS factor
+FROM (SELECT d, arg_min(raw, file_name) AS raw FROM valid GROUP BY d)
+"""
+
+#: Reference SQL of the rate quarantine written by :func:`refresh_rates`.
+RATE_FILE_REJECTS_SQL = f"""
+{_NEWEST_RATE_FILES_SQL},
+wins AS (SELECT d, min(file_name) AS win FROM valid GROUP BY d)
+SELECT p.file_name,
+       CASE WHEN NOT p.landed THEN 'missing'
+            WHEN p.d IS NULL THEN 'bad_name'
+            WHEN NOT coalesce(regexp_full_match(p.line, '[+-]?[0-9]+'), false) THEN 'bad_content'
+            WHEN p.file_name <> w.win THEN 'superseded' END AS reason
+FROM parsed p LEFT JOIN wins w ON p.d = w.d
+WHERE reason IS NOT NULL
+"""
+
+#: Reference SQL of :func:`index_prices_from_history`.
+LOAD_INDEX_PRICES_SQL = """
+SELECT 'ibov' AS series_id, trade_date AS date,
+       max(CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END) AS adj_close
+FROM index_history WHERE ticker = 'ibov' GROUP BY trade_date
+"""
+
+_QUOTE_LINES_SQL = f"""
+WITH m AS ({LISTING_MANIFEST_SQL}),
+newest AS (SELECT source, arg_max(listing_id, fetched_at) AS listing_id FROM m
+           WHERE source IN ('daily_hist', 'daily') GROUP BY source),
+files AS (SELECT file_name, arg_min(listed_at, (CASE WHEN source = 'daily_hist' THEN 0 ELSE 1 END) * 1000000 + position) AS listed_at,
+                 min((CASE WHEN source = 'daily_hist' THEN 0 ELSE 1 END) * 1000000 + position) AS ord
+          FROM m WHERE listing_id IN (SELECT listing_id FROM newest) GROUP BY file_name),
+funds AS ({REFRESH_REGISTER_SQL}),
+lines AS (SELECT DISTINCT q.file_name, q.member_name, q.published_at, q.line_no, q.cnpj_fundo, q.dt_comptc,
+                 q.vl_quota, f.ord
+          FROM quote_rows q JOIN files f ON q.file_name = f.file_name AND q.published_at = f.listed_at),
+marked AS (SELECT *, cnpj_fundo IN (SELECT fund_id FROM funds) AS reg,
+                  CASE WHEN regexp_full_match(dt_comptc, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN CAST(try_strptime(dt_comptc, '%Y-%m-%d') AS DATE) END AS d
+           FROM lines),
+surv AS (SELECT *, CAST(year(d) * 100 + month(d) AS INTEGER) AS ym FROM marked WHERE reg AND d IS NOT NULL),
+members AS (SELECT file_name, member_name, published_at, min(ord) AS ord, count(*) AS rows_in FROM marked
+            GROUP BY ALL),
+months AS (SELECT file_name, member_name, published_at, arg_min(ym, line_no) AS ym FROM surv GROUP BY ALL),
+ordered AS (SELECT mb.*, mo.ym, CAST(row_number() OVER (ORDER BY mb.ord, mb.member_name) AS INTEGER) AS load_order
+            FROM members mb LEFT JOIN months mo USING (file_name, member_name, published_at)),
+winners AS (SELECT ym, max(load_order) AS last FROM ordered WHERE ym IS NOT NULL GROUP BY ym)
+"""
+
+#: Reference SQL of :func:`refresh_quotes_full`.
+REFRESH_QUOTES_FULL_SQL = f"""
+{_QUOTE_LINES_SQL},
+kept AS (SELECT s.* FROM surv s JOIN ordered o USING (file_name, member_name, published_at)
+         JOIN winners w ON w.ym = o.ym AND w.last = o.load_order WHERE s.ym = o.ym)
+SELECT cnpj_fundo AS fund_id, d AS date,
+       arg_max_null(CASE WHEN isnan(vl_quota) THEN NULL ELSE vl_quota END, line_no) AS quota, ym
+FROM kept GROUP BY cnpj_fundo, d, ym
+"""
+
+#: Reference SQL of the member report of :func:`refresh_quotes_full`.
+MEMBER_LOAD_SUMMARY_SQL = f"""
+{_QUOTE_LINES_SQL},
+kept AS (SELECT s.file_name, s.member_name, s.published_at, count(DISTINCT (s.cnpj_fundo, s.d)) AS rows_kept
+         FROM surv s JOIN ordered o USING (file_name, member_name, published_at) WHERE s.ym = o.ym GROUP BY ALL)
+SELECT o.file_name, o.member_name, o.published_at, o.load_order, o.ym, o.rows_in,
+       coalesce(k.rows_kept, 0) AS rows_kept, o.rows_in - coalesce(k.rows_kept, 0) AS rows_rejected,
+       coalesce(o.load_order = w.last, false) AS winner
+FROM ordered o LEFT JOIN kept k USING (file_name, member_name, published_at) LEFT JOIN winners w ON w.ym = o.ym
+"""

@@ -135,3 +135,47 @@ def latest_listed_file(manifest: DataFrame) -> DataFrame:
     )
     return best.select("listing_id", F.col("_b.fetched_at").alias("fetched_at"),
                        F.col("_b.file_name").alias("file_name"), F.col("_b.listed_at").alias("listed_at"))
+
+
+#: Reference SQL (DuckDB, over a ``listings`` view) of :func:`listing_manifest`, used by the tests.
+LISTING_MANIFEST_SQL = r"""
+SELECT listing_id, source, fetched_at,
+       CAST(row_number() OVER (PARTITION BY listing_id ORDER BY pos) AS INTEGER) AS position,
+       substr(txt, 1, name_len) AS file_name,
+       CASE WHEN regexp_full_match(substr(txt, name_len + 1, 16), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+            THEN try_strptime(substr(txt, name_len + 1, 16), '%Y-%m-%d %H:%M') END AS listed_at
+FROM (
+  SELECT listing_id, source, fetched_at, name_len, prefix, pos,
+         replace(replace(replace(replace(replace(replace(replace(
+           regexp_replace(array_to_string(regexp_extract_all(tr, '(?is)<t[dh][^>]*>(.*?)</t[dh]>', 1), ''),
+                          '<[^>]*>', '', 'g'),
+           '&nbsp;', chr(160)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&apos;', ''''),
+           '&amp;', '&') AS txt
+  FROM (
+    SELECT listing_id, source, fetched_at,
+           CASE source WHEN 'register' THEN 29 WHEN 'daily' THEN 24 ELSE 22 END AS name_len,
+           CASE source WHEN 'register' THEN 'inf_cadastral_fi_' ELSE 'inf_diario_fi_' END AS prefix,
+           unnest(trs) AS tr, generate_subscripts(trs, 1) AS pos
+    FROM (SELECT *, regexp_extract_all(regexp_extract(body, '(?is)<table[^>]*>(.*?)</table>', 1),
+                                       '(?is)<tr[^>]*>(.*?)</tr>', 1) AS trs
+          FROM listings WHERE source IN ('register', 'daily', 'daily_hist'))
+  )
+) WHERE starts_with(txt, prefix)
+"""
+
+#: Reference SQL of :func:`rate_listing_manifest`.
+RATE_LISTING_MANIFEST_SQL = r"""
+SELECT listing_id, fetched_at,
+       CAST(row_number() OVER (PARTITION BY listing_id ORDER BY pos) AS INTEGER) AS position, file_name
+FROM (SELECT listing_id, fetched_at, unnest(toks) AS file_name, generate_subscripts(toks, 1) AS pos
+      FROM (SELECT *, regexp_split_to_array(body, '[ \t\r\n]+') AS toks FROM listings WHERE source = 'rates'))
+WHERE ends_with(file_name, '.txt')
+"""
+
+#: Reference SQL of :func:`latest_listed_file` over the register pages.
+LATEST_REGISTER_FILE_SQL = f"""
+SELECT listing_id, fetched_at, file_name, listed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY listed_at DESC, position) AS rk
+  FROM ({LISTING_MANIFEST_SQL}) WHERE source = 'register' AND listed_at IS NOT NULL)
+WHERE rk = 1
+"""
