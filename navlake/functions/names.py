@@ -91,11 +91,12 @@ def sorted_words(c: Column | str) -> Column:
 
 
 def trigrams(c: Column | str) -> Column:
-    """Distinct 3-character substrings (spaces included); empty below 3 characters."""
-    c = col_(c)
-    n = F.length(c)
-    grams = F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(c, i, 3))
-    return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    """Distinct 3-character substrings (spaces included); empty below 3 characters.
+
+    One regular expression with a capturing look-ahead yields every
+    overlapping substring in a single pass over the text.
+    """
+    return F.array_distinct(F.regexp_extract_all(col_(c), F.lit("(?s)(?=(.{3}))"), 1))
 
 
 def edit_similarity(a: Column | str, b: Column | str) -> Column:

@@ -47,8 +47,7 @@ def _prepared(df: DataFrame, text: str, prefix: str) -> DataFrame:
 
 def _rank(scored: DataFrame, names: DataFrame, k: int) -> DataFrame:
     """Attach raw names to (q, folded, score) rows and keep the k best per query."""
-    with_queries = scored
-    ranked = with_queries.join(names, "folded")
+    ranked = scored.join(names, "folded")
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("folded"), F.col("name"))
     return (
         ranked.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -92,10 +91,10 @@ def top_matches_blocked(queries: DataFrame, names: DataFrame, k: int = 5,
     fq = folded_queries(queries)
     fn = folded_names(names)
     n_texts = _prepared(fn.select("folded").distinct(), "folded", "n")
-    name_grams = n_texts.select("folded", F.explode("n_tri").alias("g"))
+    name_grams = n_texts.select("folded", F.explode_outer("n_tri").alias("g")).where(F.col("g").isNotNull())
     df = name_grams.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
     q_texts = _prepared(fq.select("q").distinct(), "q", "q")
-    q_grams = q_texts.select("q", F.explode("q_tri").alias("g")).join(df, "g")
+    q_grams = q_texts.select("q", F.explode_outer("q_tri").alias("g")).where(F.col("g").isNotNull()).join(df, "g")
     w = Window.partitionBy("q").orderBy(F.col("df"), F.col("g"))
     rare = q_grams.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= prefix_trigrams) \
         .select("q", "g")

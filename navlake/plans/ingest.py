@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,7 +157,9 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
     names = sorted({d["file_name"] for d in loads})
 
     lines = ql.landed_lines(quote_rows, loads_df, names)
-    marked = ql.mark_survivors(lines, store.funds())
+    # the loaded lines feed three passes; keep them for this load only (a lost
+    # block is recomputed from the landed files)
+    marked = ql.mark_survivors(lines, store.funds()).persist(StorageLevel.MEMORY_AND_DISK)
 
     # pass 1: one row per member, fixed on disk before the rows are written
     members_raw_path = store.path(f"_staging/members-{run}")
@@ -188,6 +191,7 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
         [(d["file_name"], d["listed_at"].date()) for d in loads if d["listed_at"] is not None],
         "file_name string, last_modified date")
     store.record_files(ledger_rows)
+    marked.unpersist()
     return {"members": members_path, "files": len(loads), "rejects": rejects_path}
 
 
