@@ -27,7 +27,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlake.functions.expressions import TRADING_DAYS, log_to_percent
 
 SCORE_COLUMNS = ("volatility_pct", "sharpe", "annual_return_pct", "total_return_pct")
 
@@ -59,30 +58,6 @@ def pearson_result() -> list[Column]:
     return [F.col("_n").cast("long").alias("n_obs"), value.cast("double").alias("correlation")]
 
 
-def series_stats(panel: DataFrame, keys: tuple[str, ...], periods: int = TRADING_DAYS) -> DataFrame:
-    """Per ``keys + series_id``: volatility, total and annualized return (no Sharpe yet).
-
-    ``N`` counts the panel rows of the series, which is the number of panel
-    dates because every series has one row per panel date.
-    """
-    r = F.col("log_return")
-    g = panel.groupBy(*keys, "series_id").agg(
-        F.first("is_benchmark").alias("is_benchmark"),
-        F.stddev_samp(r).alias("_sd"), F.count(r).alias("_k"),
-        F.min(r).alias("_min"), F.max(r).alias("_max"),
-        F.sum(r).alias("_s"), F.count(F.lit(1)).alias("_n"),
-    )
-    sd = F.when(F.col("_k") >= 2, F.when(F.col("_min") == F.col("_max"), F.lit(0.0)).otherwise(F.col("_sd")))
-    s = F.coalesce(F.col("_s"), F.lit(0.0))
-    annual = F.when(F.col("_n") > 0, log_to_percent(F.lit(float(periods)) * s / F.col("_n")))
-    return g.select(
-        *keys, "series_id", "is_benchmark",
-        (F.lit(100.0 * periods ** 0.5) * sd).alias("volatility_pct"),
-        annual.alias("annual_return_pct"),
-        log_to_percent(s).alias("total_return_pct"),
-    )
-
-
 def with_sharpe(stats: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Add ``sharpe`` against the benchmark row of the same keys (one row per group, joined)."""
     bench = stats.where(F.col("is_benchmark")).select(*keys, F.col("annual_return_pct").alias("_bench"))
@@ -113,3 +88,24 @@ def complete_dates(panel: DataFrame, keys: tuple[str, ...], n_series: DataFrame)
         .where(F.col("_k") == F.col("n_series"))
         .select(*keys, "date")
     )
+
+
+def relative_curve(fund_returns: DataFrame, bench_returns: DataFrame) -> DataFrame:
+    """Per fund, cumulative returns of fund and benchmark over the dates both have a return.
+
+    ``fund_returns`` has ``fund_id, date, log_return``; ``bench_returns`` has
+    ``date, log_return`` with one row per date (a calendar-sized table, broadcast).
+    Returns ``fund_id, date, fund_acc_pct, bench_acc_pct, above`` where
+    ``above`` is strict: equal is not above.
+    """
+    funds = fund_returns.where(F.col("log_return").isNotNull()) \
+        .select("fund_id", "date", F.col("log_return").alias("_rf"))
+    bench = bench_returns.where(F.col("log_return").isNotNull()).select("date", F.col("log_return").alias("_rb"))
+    pairs = funds.join(F.broadcast(bench), "date")
+    w = Window.partitionBy("fund_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        pairs.select("fund_id", "date",
+                     (F.expm1(F.sum("_rf").over(w)) * F.lit(100.0)).alias("fund_acc_pct"),
+                     (F.expm1(F.sum("_rb").over(w)) * F.lit(100.0)).alias("bench_acc_pct"))
+        .withColumn("above", F.col("fund_acc_pct") > F.col("bench_acc_pct"))
+    )

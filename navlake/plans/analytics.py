@@ -92,18 +92,8 @@ def _calendar(bench: DataFrame) -> DataFrame:
 
 def benchmark_relative_curve(store: Store, benchmark: str = RATE_SERIES) -> DataFrame:
     """Per fund, cumulative returns of fund and benchmark over their shared dates, and ``above``."""
-    funds = fund_returns(store).where(F.col("log_return").isNotNull()) \
-        .select(F.col("series_id").alias("fund_id"), "date", F.col("log_return").alias("_rf"))
-    bench = benchmark_returns(store, benchmark).where(F.col("log_return").isNotNull()) \
-        .select("date", F.col("log_return").alias("_rb"))
-    pairs = funds.join(F.broadcast(bench), "date")
-    w = Window.partitionBy("fund_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fund_acc = F.expm1(F.sum("_rf").over(w)) * F.lit(100.0)
-    bench_acc = F.expm1(F.sum("_rb").over(w)) * F.lit(100.0)
-    return (
-        pairs.select("fund_id", "date", fund_acc.alias("fund_acc_pct"), bench_acc.alias("bench_acc_pct"))
-        .withColumn("above", F.col("fund_acc_pct") > F.col("bench_acc_pct"))
-    )
+    funds = fund_returns(store).select(F.col("series_id").alias("fund_id"), "date", "log_return")
+    return cmp.relative_curve(funds, benchmark_returns(store, benchmark))
 
 
 # -- every fund against a benchmark -------------------------------------------------
