@@ -58,14 +58,23 @@ def pearson_result() -> list[Column]:
     return [F.col("_n").cast("long").alias("n_obs"), value.cast("double").alias("correlation")]
 
 
-def with_sharpe(stats: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Add ``sharpe`` against the benchmark row of the same keys (one row per group, joined)."""
-    bench = stats.where(F.col("is_benchmark")).select(*keys, F.col("annual_return_pct").alias("_bench"))
-    joined = stats.join(bench, list(keys), "left") if keys else stats.join(bench, how="left")
+def with_sharpe(stats: DataFrame, keys: tuple[str, ...], bench_annual: float | None = None) -> DataFrame:
+    """Add ``sharpe``: annualized return minus the benchmark's, over the series' own volatility.
+
+    With grouping ``keys`` the benchmark row of each group is joined on the
+    keys; for a single group pass the benchmark's annualized return as
+    ``bench_annual`` (a number computed beforehand).
+    """
     vol = F.col("volatility_pct")
-    sharpe = F.when(vol.isNotNull() & (vol != 0),
-                    F.try_divide(F.col("annual_return_pct") - F.col("_bench"), vol))
-    return joined.withColumn("sharpe", sharpe).drop("_bench")
+    if keys:
+        bench = stats.where(F.col("is_benchmark")).select(*keys, F.col("annual_return_pct").alias("_bench"))
+        stats = stats.join(bench, list(keys), "left")
+        bench_col = F.col("_bench")
+    else:
+        bench_col = F.lit(bench_annual).cast("double")
+    sharpe = F.when(vol.isNotNull() & (vol != 0), F.try_divide(F.col("annual_return_pct") - bench_col, vol))
+    out = stats.withColumn("sharpe", sharpe)
+    return out.drop("_bench") if keys else out
 
 
 def curves(panel: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -10,6 +10,8 @@ Series ids: each fund's tax id, ``'cdi'`` for the reference rate and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from navlake.plans.ingest import (
     REFRESH_REGISTER_SQL,
 )
 from navlake.plans.store import Store
+from navlake.session import work_root
 
 BENCHMARKS = (RATE_SERIES, INDEX_SERIES)
 
@@ -102,7 +105,8 @@ def _labels(store: Store) -> DataFrame:
     return store.funds().groupBy("fund_id").agg(F.min("name").alias("_name"))
 
 
-def _scorecard(series: DataFrame, rows: DataFrame, keys: tuple[str, ...], labels: DataFrame) -> DataFrame:
+def _scorecard(series: DataFrame, rows: DataFrame, keys: tuple[str, ...], labels: DataFrame,
+               bench_annual: float | None = None) -> DataFrame:
     """Scorecard of ``series`` (keys, series_id, is_benchmark, _n_dates) over non-null ``rows``."""
     r = F.col("log_return")
     agg = rows.groupBy(*keys, "series_id").agg(
@@ -120,7 +124,7 @@ def _scorecard(series: DataFrame, rows: DataFrame, keys: tuple[str, ...], labels
         annual.alias("annual_return_pct"),
         (F.expm1(s) * F.lit(100.0)).alias("total_return_pct"),
     )
-    stats = cmp.with_sharpe(stats, keys)
+    stats = cmp.with_sharpe(stats, keys, bench_annual)
     labelled = stats.join(labels, stats.series_id == labels.fund_id, "left")
     return labelled.select(
         *keys, "series_id", "is_benchmark",
@@ -138,7 +142,10 @@ def _fund_panel_rows(store: Store, bench: DataFrame) -> DataFrame:
 def scorecard_all_funds(store: Store, benchmark: str = RATE_SERIES) -> DataFrame:
     """Scorecard of every stored fund and the benchmark over the benchmark's whole calendar."""
     bench = benchmark_returns(store, benchmark)
-    n_dates = bench.count()
+    # one small job over the benchmark series: its number of dates and its annualized return
+    totals = bench.agg(F.count(F.lit(1)).alias("n"), F.sum("log_return").alias("s")).first()
+    n_dates = totals["n"]
+    bench_annual = math.expm1(252.0 * (totals["s"] or 0.0) / n_dates) * 100.0 if n_dates else None
     fund_ids = store.quotes().select(F.col("fund_id").alias("series_id")).distinct() \
         .where(F.col("series_id") != benchmark)
     series = fund_ids.select("series_id", F.lit(False).alias("is_benchmark")).unionByName(
@@ -146,7 +153,7 @@ def scorecard_all_funds(store: Store, benchmark: str = RATE_SERIES) -> DataFrame
     series = series.withColumn("_n_dates", F.lit(n_dates).cast("long"))
     rows = _fund_panel_rows(store, bench).where(F.col("series_id") != benchmark).unionByName(
         bench.where(F.col("log_return").isNotNull()).select("series_id", "date", "log_return"))
-    return _scorecard(series, rows, (), _labels(store))
+    return _scorecard(series, rows, (), _labels(store), bench_annual)
 
 
 def fund_benchmark_correlation(store: Store, benchmark: str = RATE_SERIES) -> DataFrame:
@@ -235,18 +242,31 @@ def request_returns(store: Store, requests: DataFrame) -> DataFrame:
 
 
 def _panel_parts(store: Store, requests: DataFrame):
+    """``series``, the aligned panel (``best_start_date`` applied) and the complete dates.
+
+    The per-request returns and the aligned panel feed several outputs, so each
+    is computed once and checkpointed to the session's checkpoint folder.
+    """
+    work_root(store.spark)
     series = request_series(requests)
-    rr = request_returns(store, requests)
+    rr = request_returns(store, requests).checkpoint()
     bench = series.where(F.col("is_benchmark")).select("request_id", F.col("series_id").alias("_b"))
     calendar = rr.join(bench, (rr.request_id == bench.request_id) & (rr.series_id == bench._b), "left_semi") \
         .select("request_id", "date")
     grid = series.join(calendar, "request_id")
     panel = grid.join(rr.select("request_id", "series_id", "date", "log_return"),
                       ["request_id", "series_id", "date"], "left")
-    panel = panel.select("request_id", "series_id", "is_benchmark", "series_order", "date", "log_return")
     n_series = series.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_series"))
     complete = cmp.complete_dates(panel, ("request_id",), n_series)
-    return series, panel, complete
+    flags = requests.select("request_id", "best_start_date")
+    aligned = (
+        panel.join(complete.withColumn("_complete", F.lit(True)), ["request_id", "date"], "left")
+        .join(flags, "request_id")
+        .where(~F.col("best_start_date") | F.col("_complete").isNotNull())
+        .select("request_id", "series_id", "is_benchmark", "series_order", "date", "log_return")
+        .checkpoint()
+    )
+    return series, aligned, complete
 
 
 def complete_dates(store: Store, requests: DataFrame) -> DataFrame:
@@ -260,16 +280,11 @@ def aligned_panel(store: Store, requests: DataFrame, with_order: bool = False) -
 
     With ``best_start_date`` only the dates on which every series has a return are kept.
     """
-    _, panel, complete = _panel_parts(store, requests)
-    flags = requests.select("request_id", "best_start_date")
-    flagged = panel.join(flags, "request_id")
-    keep_all = flagged.where(~F.col("best_start_date"))
-    keep_complete = flagged.where(F.col("best_start_date")).join(complete, ["request_id", "date"], "left_semi")
-    out = keep_all.unionByName(keep_complete).drop("best_start_date")
+    _, panel, _ = _panel_parts(store, requests)
     cols = ["request_id", "series_id", "is_benchmark", "date", "log_return"]
     if with_order:
         cols.insert(3, "series_order")
-    return out.select(*cols)
+    return panel.select(*cols)
 
 
 def compare_scorecard(store: Store, requests: DataFrame) -> DataFrame:
