@@ -301,12 +301,9 @@ def refresh_fetch(store: Store, landed: Landed, fetched_at, quotes: bool = True,
     """
     store.create_tables()
     manifests = _manifests(landed, manifests)
-    out = {"register": loaded_register}
-    has_register = manifests.html.where(
-        (F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz")) & (F.col("source") == "register")
-    ).limit(1).count() > 0
-    if has_register:
-        out["register"] = refresh_register(store, landed, fetched_at, manifests, loaded_register)
+    # the newest register page up to this fetch: this fetch's page, or the one
+    # already loaded when the fetch has none (then nothing is rewritten)
+    out = {"register": refresh_register(store, landed, fetched_at, manifests, loaded_register)}
     if quotes:
         out["quotes"] = refresh_quotes_incremental_run(store, landed, fetched_at, manifests)
     if rates:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake.functions.expressions import classify_file
+from navlake.operators import quote_load as ql
 from navlake.operators.register import funds_from_lines
 from navlake.operators.search import resolve_ids, top_matches, top_matches_blocked
 from navlake.plans import analytics as an
@@ -311,3 +312,27 @@ def resolve_fund_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each search text's best match turned into a fund id."""
     funds = _store(spark, folder).funds()
     return resolve_ids(top_matches(Landed(spark, folder).name_queries, funds, 5), funds)
+
+
+def rebuild_quotes_from_history(listings: DataFrame, fund_register: DataFrame, quote_rows: DataFrame,
+                                store: Store) -> DataFrame:
+    """The quotes table a replay of every saved fetch leaves, computed in one pass.
+
+    Every fetch's changed files (:func:`changed_quote_files`) load against
+    that fetch's register (:func:`register_by_fetch`); members are ordered by
+    fetch, then file order, then member name, and each month keeps the rows of
+    the last member loaded for it. Used for backfills and to check the
+    run-by-run replay. ``store`` receives the small member table.
+    """
+    spark = store.spark
+    loads = changed_quote_files(listings).select(
+        "file_name", "listed_at", F.col("fetched_at").alias("run_order"), F.col("load_order").alias("file_order"))
+    load_rows = loads.collect()
+    names = sorted({r["file_name"] for r in load_rows})
+    loads_b = F.broadcast(loads) if len(load_rows) <= 500_000 else loads
+    registers = register_by_fetch(listings, fund_register).select(F.col("fetched_at").alias("run_order"), "fund_id")
+    marked = ql.mark_survivors(ql.landed_lines(quote_rows, loads_b, names), registers, ("run_order",))
+    members_path = store.path(f"_staging/history-members-{len(load_rows)}")
+    ql.with_winners(ql.member_months(marked)).write.mode("overwrite").parquet(members_path)
+    members = spark.read.parquet(members_path)
+    return ql.stored_rows(marked, F.broadcast(members) if members.count() <= 500_000 else members)

@@ -115,6 +115,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._created = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -122,7 +123,13 @@ class Store:
     # -- creation -----------------------------------------------------------
 
     def create_tables(self) -> None:
-        """Create every table empty when it does not exist yet (``mode('ignore')``)."""
+        """Create every table empty when it does not exist yet (``mode('ignore')``).
+
+        A handle remembers that it created the tables, so repeated runs through
+        one handle skip the check.
+        """
+        if self._created:
+            return
         for name, schema in TABLE_SCHEMAS.items():
             if name == "quote_rejects":
                 continue  # one folder per run, created by the run
@@ -131,6 +138,7 @@ class Store:
             if name == "quotes":
                 writer = writer.partitionBy("ym")
             writer.parquet(self.path(name))
+        self._created = True
 
     # -- readers --------------------------------------------------------------
 

@@ -177,3 +177,14 @@ def test_rates_and_rejects(spark, landed):
     # loading again appends nothing
     assert ingest.refresh_rates(store, landed) == 0
     assert store.rates().count() == 2
+
+
+def test_run_by_run_replay_equals_one_pass_rebuild(spark, data_dir):
+    from navlake.plans.jobs import rebuild_quotes_from_history, refresh_quotes_incremental_job
+
+    folder = f"{data_dir}/sf0.01"
+    landed = Landed(spark, folder)
+    replayed = _rows(refresh_quotes_incremental_job(spark, folder), "fund_id", "date", "quota", "ym")
+    rebuilt = rebuild_quotes_from_history(landed.listings, landed.fund_register, landed.quote_rows,
+                                          Store(spark, new_work_path(spark, "history")))
+    assert _rows(rebuilt, "fund_id", "date", "quota", "ym") == replayed

@@ -101,3 +101,57 @@ def test_blocked_pairs_match_brute_force(spark, block_size):
             assert got[key][1] is None
         else:
             assert got[key][1] == pytest.approx(corr, abs=1e-9)
+
+
+def _python_fold(text: str) -> str:
+    import re
+    import unicodedata
+
+    text = unicodedata.normalize("NFKD", text)
+    text = "".join(c for c in text if ord(c) < 128).upper()
+    return re.sub(r"[^A-Z0-9]+", " ", text).strip()
+
+
+def _python_score(q: str, n: str) -> float:
+    def lev(a, b):
+        prev = list(range(len(b) + 1))
+        for i, ca in enumerate(a, 1):
+            cur = [i]
+            for j, cb in enumerate(b, 1):
+                cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+            prev = cur
+        return prev[-1]
+
+    def e(a, b):
+        longest = max(len(a), len(b))
+        return 1.0 if longest == 0 else 1.0 - lev(a, b) / longest
+
+    def tri(s):
+        return {s[i:i + 3] for i in range(len(s) - 2)}
+
+    s = e(" ".join(sorted(q.split(" "))), " ".join(sorted(n.split(" "))))
+    tq, tn = tri(q), tri(n)
+    t = len(tq & tn) / min(len(tq), len(tn)) if tq and tn else 0.0
+    return 100.0 * max(e(q, n), 0.95 * s, 0.9 * t)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_exact_search_matches_brute_force(spark, data_dir, scale):
+    from navlake.plans.jobs import _store, find_funds_job
+
+    folder = f"{data_dir}/{scale}"
+    names = sorted({r.name for r in _store(spark, folder).funds().select("name").collect()})
+    queries = spark.read.parquet(f"{folder}/name_queries.parquet").collect()
+    want = {}
+    for qrow in queries:
+        q = _python_fold(qrow.text)
+        if not q:
+            continue
+        scored = sorted(((-_python_score(q, _python_fold(n)), _python_fold(n), n) for n in names))[:5]
+        for rank, (neg, _, n) in enumerate(scored, 1):
+            want[(qrow.query_id, rank)] = (n, -neg)
+    got = {(r.query_id, r.rank): (r.name, r.score) for r in find_funds_job(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, (name, score) in want.items():
+        assert got[key][0] == name, key
+        assert got[key][1] == pytest.approx(score, rel=1e-12)
