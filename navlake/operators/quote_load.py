@@ -115,13 +115,13 @@ def member_months(marked: DataFrame, order_cols: tuple[str, ...] = ("run_order",
 
 
 def with_winners(members: DataFrame) -> DataFrame:
-    """Add ``winner``: the member is the last one loaded for its month."""
-    last = members.where(F.col("ym").isNotNull()).groupBy("ym").agg(F.max("load_order").alias("_last"))
-    return (
-        members.join(last, "ym", "left")
-        .withColumn("winner", F.coalesce(F.col("load_order") == F.col("_last"), F.lit(False)))
-        .drop("_last")
-    )
+    """Add ``winner``: the member is the last one loaded for its month.
+
+    A window over the small member table (one row per member version), so the
+    member aggregate is computed once.
+    """
+    last = F.max("load_order").over(Window.partitionBy("ym"))
+    return members.withColumn("winner", F.col("ym").isNotNull() & (F.col("load_order") == last))
 
 
 def _attach_members(marked: DataFrame, members: DataFrame) -> DataFrame:
