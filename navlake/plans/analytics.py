@@ -324,9 +324,9 @@ def compare_correlations(store: Store, requests: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB, over views named after the landed tables), used by the tests --
+# -- equivalent DuckDB SQL (over views named after the landed tables), used by the tests --
 
-#: Reference SQL of :func:`series_returns_all`.
+#: Equivalent DuckDB SQL of :func:`series_returns_all`.
 SERIES_RETURNS_ALL_SQL = f"""
 WITH quotes AS ({REFRESH_QUOTES_FULL_SQL}),
 rates AS ({REFRESH_RATES_SQL}),
@@ -349,14 +349,14 @@ SELECT series_id, date, factor, log_return, log_return IS NOT NULL AS is_valid,
 FROM r
 """
 
-#: Reference SQL of :func:`monthly_returns`.
+#: Equivalent DuckDB SQL of :func:`monthly_returns`.
 MONTHLY_RETURNS_SQL = f"""
 SELECT series_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
        100 * (exp(coalesce(sum(log_return), 0)) - 1) AS return_pct, count(log_return) AS n_obs
 FROM ({SERIES_RETURNS_ALL_SQL}) GROUP BY ALL
 """
 
-#: Reference SQL of :func:`yearly_returns`.
+#: Equivalent DuckDB SQL of :func:`yearly_returns`.
 YEARLY_RETURNS_SQL = f"""
 SELECT series_id, CAST(year(date) AS INTEGER) AS year, 100 * (exp(coalesce(sum(log_return), 0)) - 1) AS return_pct
 FROM ({SERIES_RETURNS_ALL_SQL}) GROUP BY ALL
@@ -392,7 +392,7 @@ FROM st LEFT JOIN funds f ON f.fund_id = st.series_id
 """
 
 
-#: Reference SQL of :func:`scorecard_all_funds` against the reference rate.
+#: Equivalent DuckDB SQL of :func:`scorecard_all_funds` against the reference rate.
 SCORECARD_ALL_FUNDS_CDI_SQL = _scorecard_all_funds_sql("cdi")
-#: Reference SQL of :func:`scorecard_all_funds` against the stock index.
+#: Equivalent DuckDB SQL of :func:`scorecard_all_funds` against the stock index.
 SCORECARD_ALL_FUNDS_IBOV_SQL = _scorecard_all_funds_sql("ibov")

@@ -312,7 +312,7 @@ def refresh_fetch(store: Store, landed: Landed, fetched_at, quotes: bool = True,
     return out
 
 
-# -- reference SQL (DuckDB, over views named after the landed tables), used by the tests --
+# -- equivalent DuckDB SQL (over views named after the landed tables), used by the tests --
 
 _NEWEST_REGISTER_LINES_SQL = f"""
 WITH m AS ({LISTING_MANIFEST_SQL}),
@@ -326,7 +326,7 @@ SELECT *,
 FROM fund_register WHERE file_name IN (SELECT file_name FROM pick)
 """
 
-#: Reference SQL of :func:`refresh_register`.
+#: Equivalent DuckDB SQL of :func:`refresh_register`.
 REFRESH_REGISTER_SQL = f"""
 SELECT cnpj_fundo AS fund_id, denom_social AS name, classe AS fund_class, rentab_fundo AS target_index,
        CASE WHEN taxa_perfm IS NULL OR isnan(taxa_perfm) THEN 0.0 ELSE taxa_perfm END AS performance_fee,
@@ -336,7 +336,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY cnpj_fundo ORDER BY line_no DESC
 WHERE rk = 1
 """
 
-#: Reference SQL of the register quarantine written by :func:`refresh_register`.
+#: Equivalent DuckDB SQL of the register quarantine written by :func:`refresh_register`.
 REGISTER_LOAD_REJECTS_SQL = f"""
 SELECT file_name, line_no, cnpj_fundo,
        coalesce(filter_reason, CASE WHEN line_no < max(CASE WHEN filter_reason IS NULL THEN line_no END)
@@ -361,7 +361,7 @@ valid AS (SELECT file_name, d, CAST(regexp_replace(line, '^[+]', '') AS BIGINT)
           WHERE landed AND d IS NOT NULL AND regexp_full_match(line, '[+-]?[0-9]+'))
 """
 
-#: Reference SQL of :func:`refresh_rates`.
+#: Equivalent DuckDB SQL of :func:`refresh_rates`.
 REFRESH_RATES_SQL = f"""
 {_NEWEST_RATE_FILES_SQL}
 SELECT 'cdi' AS series_id, d AS date, CAST(raw AS DOUBLE) / 100.0 AS annual_pct,
@@ -369,7 +369,7 @@ SELECT 'cdi' AS series_id, d AS date, CAST(raw AS DOUBLE) / 100.0 AS annual_pct,
 FROM (SELECT d, arg_min(raw, file_name) AS raw FROM valid GROUP BY d)
 """
 
-#: Reference SQL of the rate quarantine written by :func:`refresh_rates`.
+#: Equivalent DuckDB SQL of the rate quarantine written by :func:`refresh_rates`.
 RATE_FILE_REJECTS_SQL = f"""
 {_NEWEST_RATE_FILES_SQL},
 wins AS (SELECT d, min(file_name) AS win FROM valid GROUP BY d)
@@ -382,7 +382,7 @@ FROM parsed p LEFT JOIN wins w ON p.d = w.d
 WHERE reason IS NOT NULL
 """
 
-#: Reference SQL of :func:`index_prices_from_history`.
+#: Equivalent DuckDB SQL of :func:`index_prices_from_history`.
 LOAD_INDEX_PRICES_SQL = """
 SELECT 'ibov' AS series_id, trade_date AS date,
        max(CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END) AS adj_close
@@ -413,7 +413,7 @@ ordered AS (SELECT mb.*, mo.ym, CAST(row_number() OVER (ORDER BY mb.ord, mb.memb
 winners AS (SELECT ym, max(load_order) AS last FROM ordered WHERE ym IS NOT NULL GROUP BY ym)
 """
 
-#: Reference SQL of :func:`refresh_quotes_full`.
+#: Equivalent DuckDB SQL of :func:`refresh_quotes_full`.
 REFRESH_QUOTES_FULL_SQL = f"""
 {_QUOTE_LINES_SQL},
 kept AS (SELECT s.* FROM surv s JOIN ordered o USING (file_name, member_name, published_at)
@@ -423,7 +423,7 @@ SELECT cnpj_fundo AS fund_id, d AS date,
 FROM kept GROUP BY cnpj_fundo, d, ym
 """
 
-#: Reference SQL of the member report of :func:`refresh_quotes_full`.
+#: Equivalent DuckDB SQL of the member report of :func:`refresh_quotes_full`.
 MEMBER_LOAD_SUMMARY_SQL = f"""
 {_QUOTE_LINES_SQL},
 kept AS (SELECT s.file_name, s.member_name, s.published_at, count(DISTINCT (s.cnpj_fundo, s.d)) AS rows_kept

@@ -137,7 +137,7 @@ def latest_listed_file(manifest: DataFrame) -> DataFrame:
                        F.col("_b.file_name").alias("file_name"), F.col("_b.listed_at").alias("listed_at"))
 
 
-#: Reference SQL (DuckDB, over a ``listings`` view) of :func:`listing_manifest`, used by the tests.
+#: Equivalent DuckDB SQL (over a ``listings`` view) of :func:`listing_manifest`, used by the tests.
 LISTING_MANIFEST_SQL = r"""
 SELECT listing_id, source, fetched_at,
        CAST(row_number() OVER (PARTITION BY listing_id ORDER BY pos) AS INTEGER) AS position,
@@ -163,7 +163,7 @@ FROM (
 ) WHERE starts_with(txt, prefix)
 """
 
-#: Reference SQL of :func:`rate_listing_manifest`.
+#: Equivalent DuckDB SQL of :func:`rate_listing_manifest`.
 RATE_LISTING_MANIFEST_SQL = r"""
 SELECT listing_id, fetched_at,
        CAST(row_number() OVER (PARTITION BY listing_id ORDER BY pos) AS INTEGER) AS position, file_name
@@ -172,7 +172,7 @@ FROM (SELECT listing_id, fetched_at, unnest(toks) AS file_name, generate_subscri
 WHERE ends_with(file_name, '.txt')
 """
 
-#: Reference SQL of :func:`latest_listed_file` over the register pages.
+#: Equivalent DuckDB SQL of :func:`latest_listed_file` over the register pages.
 LATEST_REGISTER_FILE_SQL = f"""
 SELECT listing_id, fetched_at, file_name, listed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY listed_at DESC, position) AS rk

@@ -1,4 +1,4 @@
-"""Spark jobs against their reference SQL, run by DuckDB over the same landed tables."""
+"""Spark jobs against equivalent SQL, run by DuckDB over the same landed tables."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def _same(a, b) -> bool:
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+def test_job_matches_equivalent_sql(spark, data_dir, scale, name):
     job, sql, key = CASES[name]
     folder = f"{data_dir}/{scale}"
     con = duckdb.connect()
