@@ -188,3 +188,16 @@ def test_run_by_run_replay_equals_one_pass_rebuild(spark, data_dir):
     rebuilt = rebuild_quotes_from_history(landed.listings, landed.fund_register, landed.quote_rows,
                                           Store(spark, new_work_path(spark, "history")))
     assert _rows(rebuilt, "fund_id", "date", "quota", "ym") == replayed
+
+
+def test_store_replay_ledger(spark, landed):
+    from navlake.plans.jobs import refresh_store_job
+
+    ledger = _rows(refresh_store_job(spark, landed.folder), "file_name", "last_modified")
+    none = dt.date(1900, 1, 1)
+    assert ledger == sorted([
+        ("20200102.txt", none), ("20200103.txt", none), ("20200106.txt", none), ("LEIAME.txt", none),
+        ("inf_diario_fi_2019.zip", dt.date(2020, 1, 20)),
+        ("inf_diario_fi_201912.csv", dt.date(2020, 1, 10)),
+        ("inf_diario_fi_202001.csv", dt.date(2020, 2, 5)),
+    ])
