@@ -161,11 +161,12 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
     # block is recomputed from the landed files)
     marked = ql.mark_survivors(lines, store.funds()).persist(StorageLevel.MEMORY_AND_DISK)
 
-    # pass 1: one row per member, fixed on disk before the rows are written
-    members_raw_path = store.path(f"_staging/members-{run}")
-    ql.with_winners(ql.member_months(marked)).write.mode("overwrite").parquet(members_raw_path)
-    members = spark.read.parquet(members_raw_path)
-    members_b = broadcast_if_small(members, members.count())
+    # pass 1: one row per member version (a table the size of the file list),
+    # fixed before any row is written
+    member_table = ql.with_winners(ql.member_months(marked))
+    member_rows = member_table.collect()
+    members = spark.createDataFrame(member_rows, member_table.schema)
+    members_b = broadcast_if_small(members, len(member_rows))
 
     # pass 2: the winners' rows replace their months
     store.replace_months(ql.stored_rows(marked, members_b))
@@ -246,9 +247,12 @@ def refresh_rates(store: Store, landed: Landed, fetched_at=None, only_unseen: bo
     names = listed_rate_names(_manifests(landed, manifests), fetched_at, exact_fetch)
     if only_unseen:
         names = names.join(store.ledger().select("file_name"), "file_name", "left_anti")
-    names = store._stage(names, "rate-names")
-    if names.limit(1).count() == 0:
+    # the names of one listing page: a short list, fixed before any table is written
+    listed = sorted(r["file_name"] for r in names.collect())
+    if not listed:
         return 0
+    names = broadcast_if_small(
+        store.spark.createDataFrame([(n,) for n in listed], "file_name string"), len(listed))
     files = distinct_files(landed.rate_files.join(names, "file_name", "left_semi"))
     parsed = parse_rate_files(files)
     added = store.append_rates(rates_from_parsed(parsed))
