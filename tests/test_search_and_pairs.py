@@ -89,6 +89,9 @@ def test_blocked_pairs_match_brute_force(spark, block_size):
         series[f"S{k}"] = {d: rng.gauss(0.001, 0.01) for d in days}
     series["FLAT"] = {d: 0.0003 for d in range(0, 40, 2)}  # constant series: correlation undefined
     series["ONE"] = {5: 0.01}
+    # varies overall but is constant on the three dates it shares with PART
+    series["STEP"] = {100: 0.002, 101: 0.002, 102: 0.002, 103: 0.05, 104: -0.03}
+    series["PART"] = {100: 0.1, 101: 0.3, 102: 0.2}
     rows = [(s, d, v) for s, vals in series.items() for d, v in vals.items()]
     df = spark.createDataFrame(rows, "series_id string, date int, value double")
     got = {(r.series_a, r.series_b): (r.n_obs, r.correlation)
