@@ -165,26 +165,3 @@ def stored_rows(marked: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.max_by("quota", "line_no").alias("quota"), F.first("row_ym").alias("ym"))
         .select("fund_id", "date", "quota", F.col("ym").cast("int").alias("ym"))
     )
-
-
-def kept_counts(marked: DataFrame, members: DataFrame) -> DataFrame:
-    """Per member, the number of distinct fund and date pairs its own rule stores."""
-    lines = _attach_members(marked, members)
-    kept = lines.where(F.col("survives") & (F.col("row_ym") == F.col("member_ym")))
-    return (
-        kept.groupBy(*MEMBER_KEY, "cnpj_fundo", "date").agg(F.lit(1).alias("_one"))
-        .groupBy(*MEMBER_KEY).agg(F.count(F.lit(1)).alias("rows_kept"))
-    )
-
-
-def member_summary(members: DataFrame, kept: DataFrame) -> DataFrame:
-    """``file_name, member_name, published_at, load_order, ym, rows_in, rows_kept, rows_rejected, winner``."""
-    joined = members.join(kept, list(MEMBER_KEY), "left")
-    rows_kept = F.coalesce(F.col("rows_kept"), F.lit(0)).cast("long")
-    return joined.select(
-        *MEMBER_KEY, "load_order", F.col("ym").cast("int").alias("ym"),
-        F.col("rows_in").cast("long").alias("rows_in"),
-        rows_kept.alias("rows_kept"),
-        (F.col("rows_in") - rows_kept).cast("long").alias("rows_rejected"),
-        "winner",
-    )

@@ -336,3 +336,10 @@ def rebuild_quotes_from_history(listings: DataFrame, fund_register: DataFrame, q
     ql.with_winners(ql.member_months(marked)).write.mode("overwrite").parquet(members_path)
     members = spark.read.parquet(members_path)
     return ql.stored_rows(marked, F.broadcast(members) if members.count() <= 500_000 else members)
+
+
+def quotes_from_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The quotes table a replay of every saved fetch leaves, rebuilt in one pass (for backfills)."""
+    landed = Landed(spark, folder)
+    return rebuild_quotes_from_history(landed.listings, landed.fund_register, landed.quote_rows,
+                                       Store(spark, new_work_path(spark, "history")))

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from navlake.operators import quote_load as ql
 from navlake.plans.ingest import load_quote_versions
 from navlake.plans.store import Store
 
@@ -75,5 +74,3 @@ def stream_quote_versions(store: Store, landing: str, checkpoint: str, max_files
     )
     query.awaitTermination()
 
-
-__all__ = ["QUOTE_ROW_SCHEMA", "quote_version_stream", "stream_quote_versions", "ql"]
