@@ -201,3 +201,22 @@ def test_store_replay_ledger(spark, landed):
         ("inf_diario_fi_201912.csv", dt.date(2020, 1, 10)),
         ("inf_diario_fi_202001.csv", dt.date(2020, 2, 5)),
     ])
+
+
+def test_per_fetch_plans(spark, landed):
+    from navlake.plans.jobs import changed_quote_files, register_by_fetch, unseen_rate_files
+
+    first, second = T(2020, 2, 2, 8), T(2020, 2, 6, 8)
+    changed = _rows(changed_quote_files(landed.listings), "fetched_at", "load_order", "file_name", "kind", "url")
+    assert changed == [
+        (first, 1, "inf_diario_fi_2019.zip", "zip", HIST + "inf_diario_fi_2019.zip"),
+        (first, 2, "inf_diario_fi_201912.csv", "csv", DAILY + "inf_diario_fi_201912.csv"),
+        (first, 3, "inf_diario_fi_202001.csv", "csv", DAILY + "inf_diario_fi_202001.csv"),
+        (second, 1, "inf_diario_fi_202001.csv", "csv", DAILY + "inf_diario_fi_202001.csv"),
+    ]
+    unseen = _rows(unseen_rate_files(landed.listings), "fetched_at", "file_name")
+    assert unseen == [(first, "20200102.txt"), (first, "20200103.txt"), (first, "LEIAME.txt"),
+                      (second, "20200106.txt")]
+    by_fetch = _rows(register_by_fetch(landed.listings, landed.fund_register), "fetched_at", "fund_id", "name")
+    assert by_fetch == [(f, fid, name) for f in (first, second)
+                        for fid, name in (("F1", "ALFA UM FI"), ("F2", "BETA FI"), ("F3", "GAMA Y"))]
