@@ -6,7 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from navlake.operators.correlation import all_pairs_correlation
 from navlake.operators.search import resolve_ids, top_matches, top_matches_blocked

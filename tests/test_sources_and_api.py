@@ -7,7 +7,6 @@ import io
 import os
 import zipfile
 
-import pytest
 
 from navlake.operators.rates import parse_rate_files
 from navlake.plans import api
