@@ -44,7 +44,8 @@ def series_returns_all(store: Store) -> DataFrame:
 
 def series_returns_window(store: Store, start, end) -> DataFrame:
     """As :func:`series_returns_all` between ``start`` and ``end``, with the lookback before ``start``."""
-    return returns.all_series_returns(store.quotes(), store.rates(), store.index_prices(), start, end)
+    quotes = store.quotes_between(start, end, returns.FUND_LOOKBACK_DAYS)
+    return returns.all_series_returns(quotes, store.rates(), store.index_prices(), start, end)
 
 
 def fund_returns(store: Store) -> DataFrame:

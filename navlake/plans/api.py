@@ -49,7 +49,8 @@ def returns(store: Store, ids: list[str] | None = None, start=None, end=None) ->
     The id filter is applied to the scans, so only the requested series are read.
     """
     start, end = _date(start), _date(end)
-    quotes, rates, index = store.quotes(), store.rates(), store.index_prices()
+    quotes = store.quotes_between(start, end, rt.FUND_LOOKBACK_DAYS)
+    rates, index = store.rates(), store.index_prices()
     if ids is not None:
         fund_ids = [i for i in ids if i not in (RATE_SERIES, INDEX_SERIES)]
         quotes = quotes.where(F.col("fund_id").isin(fund_ids))

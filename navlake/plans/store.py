@@ -152,6 +152,21 @@ class Store:
     def quotes(self) -> DataFrame:
         return self.read("quotes")
 
+    def quotes_between(self, start=None, end=None, lookback_days: int = 0) -> DataFrame:
+        """Quotes dated from ``start - lookback_days`` to ``end``, pruned to those months' partitions.
+
+        A date filter alone does not prune the ``ym`` partitions, so the month
+        bounds are added explicitly.
+        """
+        rows = self.quotes()
+        if start is not None:
+            first = start - dt.timedelta(days=lookback_days)
+            rows = rows.where((F.col("ym") >= first.year * 100 + first.month)
+                              & (F.col("date") >= F.lit(first)))
+        if end is not None:
+            rows = rows.where((F.col("ym") <= end.year * 100 + end.month) & (F.col("date") <= F.lit(end)))
+        return rows
+
     def rates(self) -> DataFrame:
         return self.read("rates")
 
