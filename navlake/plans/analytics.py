@@ -199,9 +199,12 @@ def request_series(requests: DataFrame) -> DataFrame:
                        F.row_number().over(w).cast("int").alias("series_order"))
 
 
-def _all_series_rows(store: Store) -> DataFrame:
-    """Every series in one shape: ``series_id, date, price, given_factor, lookback``."""
-    funds = store.quotes().select(F.col("fund_id").alias("series_id"), "date", F.col("quota").alias("price"),
+def _all_series_rows(store: Store, start=None, end=None) -> DataFrame:
+    """Every series in one shape: ``series_id, date, price, given_factor, lookback``.
+
+    ``start`` and ``end`` bound the quote months read (the union of all periods asked for).
+    """
+    funds = store.quotes_between(start, end, returns.FUND_LOOKBACK_DAYS).select(F.col("fund_id").alias("series_id"), "date", F.col("quota").alias("price"),
                                   F.lit(None).cast("double").alias("given_factor"),
                                   F.lit(returns.FUND_LOOKBACK_DAYS).alias("lookback"))
     index = store.index_prices().select("series_id", "date", F.col("adj_close").alias("price"),
@@ -228,8 +231,10 @@ def request_returns(store: Store, requests: DataFrame) -> DataFrame:
         F.coalesce("end_date", F.lit(returns.OPEN_END)).alias("_end"),
     )
     wanted = series.join(periods_, "request_id").select("request_id", "series_id", "_start", "_end")
-    wanted = broadcast_if_small(wanted, wanted.count())
-    rows = _all_series_rows(store)
+    # one small job over the requests: their number of series and the overall period
+    span = wanted.agg(F.count(F.lit(1)).alias("n"), F.min("_start").alias("lo"), F.max("_end").alias("hi")).first()
+    wanted = broadcast_if_small(wanted, span["n"])
+    rows = _all_series_rows(store, span["lo"], span["hi"])
     joined = rows.join(wanted, "series_id").where(
         (F.col("date") >= F.date_sub(F.col("_start"), F.col("lookback"))) & (F.col("date") <= F.col("_end")))
     keys = ("request_id", "series_id")
