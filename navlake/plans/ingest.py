@@ -95,17 +95,33 @@ def register_file(manifests: Manifests, fetched_at=None) -> str | None:
     return chosen[0]["file_name"] if chosen else None
 
 
+def register_files_by_fetch(manifests: Manifests, fetch_list: list) -> dict:
+    """For each fetch, the register file its run loads: that fetch's newest register page's
+    latest file, or the previous fetch's choice when the fetch has no register page.
+    One job for all fetches; the result is one name per fetch."""
+    picks = latest_listed_file(manifests.html.where(F.col("source") == "register"))
+    newest = {}
+    for r in picks.orderBy("fetched_at", "listing_id").collect():
+        newest[r["fetched_at"]] = r["file_name"]
+    out, current = {}, None
+    for fetched_at in fetch_list:
+        current = newest.get(fetched_at, current)
+        out[fetched_at] = current
+    return out
+
+
 def refresh_register(store: Store, landed: Landed, fetched_at=None, manifests: Manifests | None = None,
-                     loaded_file: str | None = None) -> str | None:
+                     loaded_file: str | None = None, file_name: str | None = None) -> str | None:
     """Replace the funds table from the newest register file (as of ``fetched_at``).
 
     Also replaces the register quarantine with the file's lines that do not
     become funds. Returns the chosen file name, or None when no page lists one
     (the funds table is then left as it is). When the chosen file is
     ``loaded_file`` (the one the funds table already comes from) nothing is
-    rewritten, since the same file gives the same funds.
+    rewritten, since the same file gives the same funds. ``file_name`` skips
+    the lookup when the caller already knows which file to load.
     """
-    name = register_file(_manifests(landed, manifests), fetched_at)
+    name = file_name if file_name is not None else register_file(_manifests(landed, manifests), fetched_at)
     if name is None or name == loaded_file:
         return name
     lines = landed.fund_register.where(F.col("file_name") == name)
@@ -297,7 +313,8 @@ def fetch_times(listings: DataFrame) -> list:
 
 
 def refresh_fetch(store: Store, landed: Landed, fetched_at, quotes: bool = True, rates: bool = True,
-                  manifests: Manifests | None = None, loaded_register: str | None = None) -> dict:
+                  manifests: Manifests | None = None, loaded_register: str | None = None,
+                  register_name: str | None = None) -> dict:
     """One scheduled run: the register first (quotes are filtered by it), then quotes, then rates.
 
     ``loaded_register`` names the register file the funds table already holds,
@@ -307,7 +324,7 @@ def refresh_fetch(store: Store, landed: Landed, fetched_at, quotes: bool = True,
     manifests = _manifests(landed, manifests)
     # the newest register page up to this fetch: this fetch's page, or the one
     # already loaded when the fetch has none (then nothing is rewritten)
-    out = {"register": refresh_register(store, landed, fetched_at, manifests, loaded_register)}
+    out = {"register": refresh_register(store, landed, fetched_at, manifests, loaded_register, register_name)}
     if quotes:
         out["quotes"] = refresh_quotes_incremental_run(store, landed, fetched_at, manifests)
     if rates:

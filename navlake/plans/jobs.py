@@ -179,10 +179,12 @@ def replay_fetches(spark: SparkSession, folder: str, rates: bool) -> Store:
     store = Store(spark, new_work_path(spark, "replay"))
     store.create_tables()
     manifests = ingest.Manifests.materialized(store, landed.listings)
+    fetches = ingest.fetch_times(landed.listings)
+    registers = ingest.register_files_by_fetch(manifests, fetches)
     register = None
-    for fetched_at in ingest.fetch_times(landed.listings):
-        out = ingest.refresh_fetch(store, landed, fetched_at, quotes=True, rates=rates,
-                                   manifests=manifests, loaded_register=register)
+    for fetched_at in fetches:
+        out = ingest.refresh_fetch(store, landed, fetched_at, quotes=True, rates=rates, manifests=manifests,
+                                   loaded_register=register, register_name=registers[fetched_at])
         register = out["register"]
     return store
 
