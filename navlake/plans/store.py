@@ -21,6 +21,7 @@ Plain Parquet has no transactions, so the store assumes one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -241,8 +242,6 @@ class Store:
         Used where a result must be fixed before the table it was computed
         from is written (appending to a table read in the same plan).
         """
-        import uuid
-
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
