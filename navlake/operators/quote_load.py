@@ -10,7 +10,10 @@ position, and the members of an archive by name. Within a member:
   number; surviving lines of other months are rejected (a stray line must not
   erase another month), and a member without surviving lines changes nothing;
 - a fund and date repeated within the member keeps the highest line number;
-- lines landed twice (same file, member, version and line number) count once.
+- lines landed twice (same file, member, version and line number) count once:
+  the month rules are insensitive to exact copies, the member's line count
+  counts distinct line numbers and the quarantine drops repeated lines, so
+  the landed lines are never de-duplicated as a whole.
 
 Each month's stored rows come only from the last member loaded for it.
 
@@ -52,7 +55,7 @@ def file_load_order(files: DataFrame, run_cols: tuple[str, ...] = ()) -> DataFra
 
 
 def landed_lines(quote_rows: DataFrame, loads: DataFrame, file_names: list[str] | None = None) -> DataFrame:
-    """Distinct landed lines of the file versions to load.
+    """Landed lines of the file versions to load (exact copies included).
 
     ``loads`` has ``file_name, listed_at, run_order, file_order`` (and any run
     columns); a version is the set of rows whose ``published_at`` equals the
@@ -63,7 +66,7 @@ def landed_lines(quote_rows: DataFrame, loads: DataFrame, file_names: list[str]
     rows = quote_rows
     if file_names is not None:
         rows = rows.where(F.col("file_name").isin(file_names))
-    rows = rows.select(*LINE_KEY, "cnpj_fundo", "dt_comptc", "vl_quota").dropDuplicates(list(LINE_KEY))
+    rows = rows.select(*LINE_KEY, "cnpj_fundo", "dt_comptc", "vl_quota")
     load_cols = [c for c in loads.columns if c not in ("file_name", "listed_at")]
     picked = loads.select(F.col("file_name").alias("_f"), F.col("listed_at").alias("_t"), *load_cols)
     return rows.join(
@@ -103,7 +106,7 @@ def member_months(marked: DataFrame, order_cols: tuple[str, ...] = ("run_order",
     """
     members = marked.groupBy(*MEMBER_KEY, *order_cols).agg(
         F.min(F.when(F.col("survives"), F.struct("line_no", "row_ym"))).alias("_first"),
-        F.count(F.lit(1)).alias("rows_in"),
+        F.count_distinct("line_no").alias("rows_in"),
     )
     order = Window.orderBy(*order_cols, "member_name", "file_name", "published_at")
     return members.select(
@@ -152,16 +155,25 @@ def tag_lines(marked: DataFrame, members: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason)
 
 
-def stored_rows(marked: DataFrame, members: DataFrame) -> DataFrame:
+def rejected_lines(tagged: DataFrame) -> DataFrame:
+    """Distinct landed lines with a reason (a line landed twice is reported once)."""
+    return tagged.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_KEY))
+
+
+def stored_rows(marked: DataFrame, members: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows each month keeps: the winning member's surviving lines of its month.
 
     A fund and date repeated within the member keeps the line with the highest
-    line number. Returns ``fund_id, date, quota, ym``.
+    line number. Returns ``fund_id, date, quota, ym``. With ``partitions`` the
+    rows are range-partitioned on month and fund first and the last-line rule
+    runs on that partitioning, so the month write needs no further shuffle.
     """
     lines = _attach_members(marked, members)
     kept = lines.where(F.col("winner") & F.col("survives") & (F.col("row_ym") == F.col("member_ym")))
+    if partitions:
+        kept = kept.repartitionByRange(partitions, "row_ym", "cnpj_fundo")
     return (
-        kept.groupBy(F.col("cnpj_fundo").alias("fund_id"), "date")
-        .agg(F.max_by("quota", "line_no").alias("quota"), F.first("row_ym").alias("ym"))
-        .select("fund_id", "date", "quota", F.col("ym").cast("int").alias("ym"))
+        kept.groupBy("row_ym", "cnpj_fundo", "date")
+        .agg(F.max_by("quota", "line_no").alias("quota"))
+        .select(F.col("cnpj_fundo").alias("fund_id"), "date", "quota", F.col("row_ym").cast("int").alias("ym"))
     )

@@ -185,12 +185,12 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
         members_b = broadcast_if_small(members, len(member_rows))
 
         # pass 2: the winners' rows replace their months
-        store.replace_months(ql.stored_rows(marked, members_b))
+        store.replace_months(ql.stored_rows(marked, members_b, store.shuffle_partitions()), partitioned=True)
 
         # pass 3: quarantine, then the member report from the quarantine counts
         tagged = ql.tag_lines(marked, members_b)
         rejects_path = store.path(f"quote_rejects/run={run}")
-        tagged.where(F.col("reason").isNotNull()).select(*QUOTE_REJECTS_SCHEMA.fieldNames()) \
+        ql.rejected_lines(tagged).select(*QUOTE_REJECTS_SCHEMA.fieldNames()) \
             .write.mode("overwrite").parquet(rejects_path)
         rejected = spark.read.schema(QUOTE_REJECTS_SCHEMA).parquet(rejects_path) \
             .groupBy(*ql.MEMBER_KEY).agg(F.count(F.lit(1)).alias("_rej"))

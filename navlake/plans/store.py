@@ -192,24 +192,28 @@ class Store:
         rejects.select(*REGISTER_REJECTS_SCHEMA.fieldNames()).repartition(1) \
             .write.mode("overwrite").parquet(self.path("register_rejects"))
 
-    def replace_months(self, rows: DataFrame) -> None:
+    def replace_months(self, rows: DataFrame, partitioned: bool = False) -> None:
         """Replace the months present in ``rows`` and leave every other month alone.
 
         Rows are range-partitioned on month and fund, so a large month is
         written by several tasks and each file is sorted by fund and date,
-        which lets Parquet statistics skip files on a fund filter.
+        which lets Parquet statistics skip files on a fund filter. Pass
+        ``partitioned=True`` when ``rows`` already come range-partitioned that way.
         """
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.select(*QUOTES_SCHEMA.fieldNames())
+        if not partitioned:
+            rows = rows.repartitionByRange(self.shuffle_partitions(), "ym", "fund_id")
         (
-            rows.select(*QUOTES_SCHEMA.fieldNames())
-            .repartitionByRange(parts, "ym", "fund_id")
-            .sortWithinPartitions("ym", "fund_id", "date")
+            rows.sortWithinPartitions("ym", "fund_id", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ym")
             .parquet(self.path("quotes"))
         )
 
+    def shuffle_partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def append_rates(self, rates: DataFrame) -> int:
         """Append the rates whose date is not stored yet; a retry appends nothing."""
         stored = self.rates().select("date")
