@@ -215,14 +215,17 @@ class Store:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def append_rates(self, rates: DataFrame) -> int:
-        """Append the rates whose date is not stored yet; a retry appends nothing."""
+        """Append the rates whose date is not stored yet; a retry appends nothing.
+
+        The stored dates are listed when the job is planned, so the new files
+        written by the same job are not read back by it.
+        """
         stored = self.rates().select("date")
         new = rates.select(*RATES_SCHEMA.fieldNames()).join(stored, "date", "left_anti") \
             .select(*RATES_SCHEMA.fieldNames())
-        staged = self._stage(new, "rates")
-        n = staged.count()
+        n = new.count()
         if n:
-            staged.coalesce(1).write.mode("append").parquet(self.path("rates"))
+            new.coalesce(1).write.mode("append").parquet(self.path("rates"))
         return n
 
     def write_index_prices(self, prices: DataFrame) -> None:
