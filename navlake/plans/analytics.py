@@ -402,3 +402,22 @@ FROM st LEFT JOIN funds f ON f.fund_id = st.series_id
 SCORECARD_ALL_FUNDS_CDI_SQL = _scorecard_all_funds_sql("cdi")
 #: Equivalent DuckDB SQL of :func:`scorecard_all_funds` against the stock index.
 SCORECARD_ALL_FUNDS_IBOV_SQL = _scorecard_all_funds_sql("ibov")
+
+#: Equivalent DuckDB SQL of :func:`performance_table` (the twelve month columns follow one rule).
+PERFORMANCE_TABLE_SQL = (
+    "SELECT series_id, CAST(year(date) AS INTEGER) AS year, "
+    + ", ".join(
+        f"CASE WHEN count(*) FILTER (WHERE month(date) = {m}) > 0 THEN "
+        f"100 * (exp(coalesce(sum(log_return) FILTER (WHERE month(date) = {m}), 0)) - 1) END AS m{m:02d}"
+        for m in range(1, 13))
+    + f", 100 * (exp(coalesce(sum(log_return), 0)) - 1) AS ytd FROM ({SERIES_RETURNS_ALL_SQL}) GROUP BY ALL"
+)
+
+#: Equivalent DuckDB SQL of :func:`fund_cumulative_return`.
+FUND_CUMULATIVE_RETURN_SQL = f"""
+SELECT series_id AS fund_id, date,
+       CASE WHEN log_return IS NOT NULL THEN
+            100 * (exp(coalesce(sum(log_return) OVER (PARTITION BY series_id ORDER BY date
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)) - 1) END AS acc_return_pct
+FROM ({SERIES_RETURNS_ALL_SQL}) WHERE series_id NOT IN ('cdi', 'ibov')
+"""

@@ -30,6 +30,8 @@ CASES = {
     "series_returns_all": (jobs.series_returns_all_job, an.SERIES_RETURNS_ALL_SQL, ("series_id", "date")),
     "monthly_returns": (jobs.monthly_returns_job, an.MONTHLY_RETURNS_SQL, ("series_id", "year", "month")),
     "yearly_returns": (jobs.yearly_returns_job, an.YEARLY_RETURNS_SQL, ("series_id", "year")),
+    "performance_table": (jobs.performance_table_job, an.PERFORMANCE_TABLE_SQL, ("series_id", "year")),
+    "fund_cumulative_return": (jobs.fund_cumulative_return_job, an.FUND_CUMULATIVE_RETURN_SQL, ("fund_id", "date")),
     "scorecard_all_funds_cdi": (jobs.scorecard_all_funds_cdi_job, an.SCORECARD_ALL_FUNDS_CDI_SQL, ("series_id",)),
     "scorecard_all_funds_ibov": (jobs.scorecard_all_funds_ibov_job, an.SCORECARD_ALL_FUNDS_IBOV_SQL, ("series_id",)),
 }
