@@ -39,7 +39,9 @@ from navlake.llm.words import groups, hashed
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Text of one block, and words whose scores a worker remembers before it starts afresh.
 BLOCK_BYTES = 1 << 24
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 1_200_000
+#: Bytes of a word after which its probabilities are rescaled.
+RESCALED = 16
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -53,9 +55,14 @@ class PieceModel:
 
     @cached_property
     def starts(self) -> dict[bytes, float | None]:
-        """The pieces, and None for what only begins one."""
-        found: dict[bytes, float | None] = {p[:i]: None for p in self.pieces for i in range(1, len(p))}
-        return found | self.pieces
+        """Probabilities of the pieces that lower-case words can have, and None for what only begins one."""
+        usable = {p: math.exp(x) for p, x in self.pieces.items() if p == p.lower() and not p[1:].count(b" ")}
+        found: dict[bytes, float | None] = {p[:i]: None for p in usable for i in range(1, len(p))}
+        return found | usable
+
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.pieces))
 
     @cached_property
     def key(self) -> str:
@@ -63,25 +70,23 @@ class PieceModel:
 
     def word(self, word: bytes) -> float:
         """Log probability of a word over all segmentations."""
-        text, starts = b" " + word, self.starts
-        ways: list[list[float]] = [[] for _ in text]  # log probabilities of the ways to reach each position
-        total = 0.0
-        for at in range(len(text)):
-            for end in range(at + 1, len(text) + 1):
-                piece = text[at:end]
-                if piece not in starts:
+        text, look_up = b" " + word, self.starts.get
+        size, scale = len(text), 0.0
+        ways = [1.0] + [0.0] * size  # probability of reaching each position, over exp(scale)
+        for at in range(size):
+            if at % RESCALED == RESCALED - 1:  # go on in log space before long words underflow
+                reached = slice(at, at + self.longest)
+                most = max(ways[reached])
+                scale += math.log(most)
+                ways[reached] = [x / most for x in ways[reached]]
+            here = ways[at]
+            for end in range(at + 1, size + 1):
+                p = look_up(text[at:end], 0)
+                if p:
+                    ways[end] += here * p
+                elif p == 0:  # no piece begins like this
                     break
-                if (p := starts[piece]) is not None:
-                    ways[end - 1].append(total + p)
-            total = _log_sum(ways[at])  # single bytes are always pieces, so there is a way
-        return total
-
-
-def _log_sum(values: list[float]) -> float:
-    if len(values) == 1:
-        return values[0]
-    most = max(values)
-    return most + math.log(sum([math.exp(x - most) for x in values]))
+        return math.log(ways[size]) + scale
 
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
