@@ -293,9 +293,12 @@ def aligned_panel(store: Store, requests: DataFrame, with_order: bool = False) -
     return panel.select(*cols)
 
 
-def compare_scorecard(store: Store, requests: DataFrame) -> DataFrame:
-    """Per request and series: volatility, Sharpe, annualized and total return, and a label."""
-    panel = aligned_panel(store, requests)
+def compare_scorecard(store: Store, requests: DataFrame, panel: DataFrame | None = None) -> DataFrame:
+    """Per request and series: volatility, Sharpe, annualized and total return, and a label.
+
+    ``panel`` is the requests' aligned panel, if the caller has it already.
+    """
+    panel = aligned_panel(store, requests) if panel is None else panel
     n_dates = panel.where(F.col("is_benchmark")).groupBy("request_id").agg(F.count(F.lit(1)).alias("_n_dates"))
     series = request_series(requests).select("request_id", "series_id", "is_benchmark") \
         .join(n_dates, "request_id", "left") \
@@ -304,14 +307,18 @@ def compare_scorecard(store: Store, requests: DataFrame) -> DataFrame:
     return _scorecard(series, rows, ("request_id",), _labels(store))
 
 
-def compare_curves(store: Store, requests: DataFrame) -> DataFrame:
+def compare_curves(store: Store, requests: DataFrame, panel: DataFrame | None = None) -> DataFrame:
     """Per request, series and panel date: cumulative percent return, NULL on a gap."""
-    return cmp.curves(aligned_panel(store, requests), ("request_id",))
+    return cmp.curves(aligned_panel(store, requests) if panel is None else panel, ("request_id",))
 
 
-def compare_correlations(store: Store, requests: DataFrame) -> DataFrame:
-    """Per request, each pair of compared series once (benchmark first, then funds in request order)."""
-    panel = aligned_panel(store, requests, with_order=True).where(F.col("log_return").isNotNull())
+def compare_correlations(store: Store, requests: DataFrame, panel: DataFrame | None = None) -> DataFrame:
+    """Per request, each pair of compared series once (benchmark first, then funds in request order).
+
+    A given ``panel`` must have the order of the series.
+    """
+    panel = aligned_panel(store, requests, with_order=True) if panel is None else panel
+    panel = panel.where(F.col("log_return").isNotNull())
     a = panel.select("request_id", "date", F.col("series_id").alias("series_a"),
                      F.col("series_order").alias("_oa"), F.col("log_return").alias("_ra"))
     b = panel.select("request_id", "date", F.col("series_id").alias("series_b"),

@@ -76,13 +76,15 @@ def compare(store: Store, ids: list[str], start=None, end=None, benchmark: str =
     """``panel``, ``curves``, ``scorecard`` and ``correlations`` of ``ids`` against ``benchmark``."""
     request = store.spark.createDataFrame(
         [(1, list(ids), _date(start), _date(end), benchmark, best_start_date, dt.datetime.now())], REQUEST_SCHEMA)
-    drop = ["request_id"]
-    return {
-        "panel": an.aligned_panel(store, request).drop(*drop),
-        "curves": an.compare_curves(store, request).drop(*drop),
-        "scorecard": an.compare_scorecard(store, request).drop(*drop),
-        "correlations": an.compare_correlations(store, request).drop(*drop),
+    ordered = an.aligned_panel(store, request, with_order=True)
+    panel = ordered.drop("series_order")
+    tables = {
+        "panel": panel,
+        "curves": an.compare_curves(store, request, panel),
+        "scorecard": an.compare_scorecard(store, request, panel),
+        "correlations": an.compare_correlations(store, request, ordered),
     }
+    return {name: table.drop("request_id") for name, table in tables.items()}
 
 
 def find_funds(store: Store, queries: DataFrame | list[str], k: int = 5) -> dict[str, DataFrame]:

@@ -90,8 +90,8 @@ def _manifests(landed: Landed, manifests: Manifests | None) -> Manifests:
 
 def register_file(manifests: Manifests, fetched_at=None) -> str | None:
     """Name of the register file to load: the newest register page's file modified last."""
-    pages = _pages_until(manifests.html.where(F.col("source") == "register"), fetched_at)
-    chosen = latest_listed_file(newest_listing(pages, "register")).select("file_name").collect()
+    page = newest_listing(manifests.html, _pages_until(manifests.listings, fetched_at), "register")
+    chosen = latest_listed_file(page).select("file_name").collect()
     return chosen[0]["file_name"] if chosen else None
 
 
@@ -134,8 +134,9 @@ def refresh_register(store: Store, landed: Landed, fetched_at=None, manifests: M
 
 def quote_listing_files(manifests: Manifests, fetched_at=None) -> DataFrame:
     """Manifest rows of the newest archive page and the newest monthly page."""
-    manifest = _pages_until(manifests.html.where(F.col("source").isin(*QUOTE_SOURCES)), fetched_at)
-    return newest_listing(manifest, "daily_hist").unionByName(newest_listing(manifest, "daily"))
+    pages = _pages_until(manifests.listings, fetched_at)
+    archives, months = (newest_listing(manifests.html, pages, source) for source in QUOTE_SOURCES)
+    return archives.unionByName(months)
 
 
 def ordered_loads(files: DataFrame) -> list[dict]:
@@ -248,7 +249,7 @@ def listed_rate_names(manifests: Manifests, fetched_at=None, exact: bool = False
     if exact:
         page = manifests.rates.where(F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
     else:
-        page = newest_listing(_pages_until(manifests.rates, fetched_at), "rates")
+        page = newest_listing(manifests.rates, _pages_until(manifests.listings, fetched_at), "rates")
     return page.select("file_name").distinct()
 
 

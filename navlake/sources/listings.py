@@ -34,12 +34,28 @@ NAMED_ENTITIES = {
     "&lt;": "<",
     "&gt;": ">",
     "&quot;": '"',
-    "&#39;": "'",
     "&apos;": "'",
 }
 
 
+#: A numeric character reference behind its ``&#``: decimal, or hexadecimal after an x.
+_NUMERIC = r"(?:[0-9]{1,6}|[xX][0-9a-fA-F]{1,5});"
+
+
+def _numeric_character(piece):
+    """The piece with the number at its start replaced by its character; an ampersand stays escaped."""
+    number = F.regexp_extract(piece, r"^([^;]*);", 1)
+    digits = F.when(number.rlike("^[xX]"), F.substring(number, 2, 5)).otherwise(F.conv(number, 10, 16))
+    code = F.conv(digits, 16, 10).cast("int")
+    character = F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+    decoded = F.when(code == ord("&"), "&amp;").when((code == 0) | code.between(0xD800, 0xDFFF), "\ufffd").otherwise(character)
+    return F.concat(decoded, F.regexp_replace(piece, r"^[^;]*;", ""))
+
+
 def _decode_entities(c):
+    pieces = F.split(c, f"&#(?={_NUMERIC})")
+    later = F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), _numeric_character)
+    c = F.concat(pieces[0], F.array_join(later, ""))
     for entity, char in NAMED_ENTITIES.items():
         c = F.replace(c, F.lit(entity), F.lit(char))
     # the ampersand last, so an escaped entity is not decoded twice
@@ -50,7 +66,7 @@ def _row_texts(body):
     """Text of each row of the first table of a page, in page order."""
     table = F.regexp_extract(body, r"(?is)<table\b[^>]*>(.*?)(?:</table\s*>|$)", 1)
     pieces = F.split(table, r"(?i)<tr\b[^>]*>")
-    rows = F.slice(pieces, 2, 1_000_000_000)
+    rows = F.slice(pieces, F.lit(2), F.size(pieces))
 
     def row_text(piece):
         row = F.regexp_replace(piece, r"(?is)</tr\s*>.*$", "")
@@ -113,12 +129,14 @@ def rate_listing_manifest(listings: DataFrame, source: str = RATE_SOURCE,
     )
 
 
-def newest_listing(manifest: DataFrame, source: str) -> DataFrame:
-    """Rows of the page of ``source`` fetched last (the highest listing id on a tie)."""
-    pages = manifest.where(F.col("source") == source) if "source" in manifest.columns else manifest
-    last = pages.agg(F.max(F.struct("fetched_at", "listing_id")).alias("_last")) \
+def newest_listing(manifest: DataFrame, listings: DataFrame, source: str) -> DataFrame:
+    """Manifest rows of the page of ``source`` fetched last (the highest listing id on a tie).
+
+    The page is chosen from the listings, so a newest page that lists no file gives no rows.
+    """
+    last = listings.where(F.col("source") == source).agg(F.max(F.struct("fetched_at", "listing_id")).alias("_last")) \
         .select(F.col("_last.listing_id").alias("_lid"))
-    return pages.join(last, pages.listing_id == last._lid, "left_semi")
+    return manifest.join(last, manifest.listing_id == last._lid, "left_semi")
 
 
 def latest_listed_file(manifest: DataFrame) -> DataFrame:
