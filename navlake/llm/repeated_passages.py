@@ -80,7 +80,9 @@ def _seeds(suffixes: DataFrame) -> DataFrame:
     suffixes = stored(suffixes, "suffixes")
     near = stored(_ends(suffixes, ["a"], "near"), "shared-starts")  # apart, so that Spark can split a common start's join
     shared = stored(suffixes.join(near, "a"), "shared-suffixes")
-    ranked = shared.join(_ends(shared, ["a", "b"], "nearer"), ["a", "b"], "left").join(_ends(shared, ["a", "b", "c"], "nearest"), ["a", "b", "c"], "left")
+    nearer = stored(_ends(shared, ["a", "b"], "nearer"), "shared-starts")
+    nearest = stored(_ends(shared, ["a", "b", "c"], "nearest"), "shared-starts")
+    ranked = shared.join(nearer, ["a", "b"], "left").join(nearest, ["a", "b", "c"], "left")
     other = ranked.select("doc_id", "at", _other(F.coalesce("nearest", "nearer", "near")).alias("other"))
     return other.groupBy("doc_id", F.col("other.doc_id").alias("other_id")).agg(F.array_sort(F.collect_list(F.struct("at", F.col("other.at").alias("there")))).alias("seeds"))
 
