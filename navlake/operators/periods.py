@@ -36,8 +36,8 @@ def yearly_returns(returns: DataFrame) -> DataFrame:
     )
 
 
-def performance_table(returns: DataFrame) -> DataFrame:
-    """``series_id, year, m01 … m12, ytd`` in one grouped aggregate.
+def performance_table(returns: DataFrame, keys: tuple[str, ...] = ("series_id",)) -> DataFrame:
+    """``keys, year, m01 … m12, ytd`` in one grouped aggregate.
 
     A month column is NULL when the series has no row in that month; all
     twelve columns are always present. The month sums and the year sum come
@@ -49,12 +49,12 @@ def performance_table(returns: DataFrame) -> DataFrame:
         aggs.append(F.sum(F.when(month == m, F.col("log_return"))).alias(f"_s{m}"))
         aggs.append(F.count(F.when(month == m, F.lit(1))).alias(f"_n{m}"))
     aggs.append(F.sum("log_return").alias("_sy"))
-    grouped = returns.groupBy("series_id", F.year("date").alias("year")).agg(*aggs)
+    grouped = returns.groupBy(*keys, F.year("date").alias("year")).agg(*aggs)
     months = [
         F.when(F.col(f"_n{m}") > 0, log_to_percent(F.coalesce(F.col(f"_s{m}"), F.lit(0.0)))).alias(f"m{m:02d}")
         for m in range(1, 13)
     ]
-    return grouped.select("series_id", F.col("year").cast("int"), *months,
+    return grouped.select(*keys, F.col("year").cast("int"), *months,
                           log_to_percent(F.coalesce("_sy", F.lit(0.0))).alias("ytd"))
 
 

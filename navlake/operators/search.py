@@ -6,9 +6,9 @@ folded name once however many raw spellings map to them.
 
 - :func:`top_matches` scores every candidate name for every query: exact
   top-k, with cost queries × names by definition.
-- :func:`top_matches_blocked` scores only names that share one of the query's
-  rarest trigrams (trigram blocking with a prefix filter), which scales to many
-  queries and names; it may miss weak matches.
+- :func:`top_matches_blocked` scores only names that share so rare a trigram
+  with the query that their trigram overlap can reach a floor (a prefix
+  filter), which scales to many queries and names; it may miss weak matches.
 
 Ranking: score descending, then folded name, then name.
 """
@@ -18,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlake.functions.names import fold_name, name_similarity, sorted_words, trigrams
+from navlake.functions.names import TRIGRAM_WEIGHT, fold_name, name_similarity, sorted_words, trigrams
 from navlake.operators.common import broadcast_if_small
 
 MATCH_COLUMNS = ("query_id", "rank", "name", "score")
 
-#: Rarest trigrams of a query used to find candidates in the blocked search.
-DEFAULT_PREFIX_TRIGRAMS = 8
+#: The blocked search scores every name whose trigram overlap alone gives this score or more.
+DEFAULT_FLOOR = 40.0
 
 
 def folded_names(names: DataFrame) -> DataFrame:
@@ -79,33 +79,47 @@ def top_matches(queries: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
     return _rank(fq.join(best, "q"), fn, k)
 
 
-def top_matches_blocked(queries: DataFrame, names: DataFrame, k: int = 5,
-                        prefix_trigrams: int = DEFAULT_PREFIX_TRIGRAMS) -> DataFrame:
-    """Approximate top-``k``: candidates share one of the query's rarest trigrams.
+def _rarest_first(texts: DataFrame, text: str, grams: str, frequency: DataFrame, floor: float) -> DataFrame:
+    """``text, g, size, in_prefix``: the trigrams of each text.
 
-    Trigram document frequencies come from the names; each query keeps its
-    ``prefix_trigrams`` rarest trigrams and is joined to the names holding
-    them. Scores of returned rows are exact; a name sharing none of those
-    trigrams is never scored.
+    Two texts whose overlap reaches the floor share at least a ``needed`` part
+    of the smaller one's trigrams. So they share one of its rarest
+    ``size - needed + 1``, whatever the order of equally rare ones.
+    """
+    rows = texts.select(text, F.size(grams).alias("size"), F.explode(grams).alias("g")).join(frequency, "g")
+    order = Window.partitionBy(text).orderBy("frequency", "g")
+    needed = F.ceil(F.col("size") * F.lit(floor / 100.0 / TRIGRAM_WEIGHT) - F.lit(1e-9))
+    return rows.select(text, "g", "size", (F.row_number().over(order) <= F.col("size") - needed + 1).alias("in_prefix"))
+
+
+def top_matches_blocked(queries: DataFrame, names: DataFrame, k: int = 5, floor: float = DEFAULT_FLOOR) -> DataFrame:
+    """Approximate top-``k``: every name whose trigram overlap reaches ``floor`` is scored, others perhaps.
+
+    The rare trigrams of the smaller text are looked up among all trigrams of
+    the larger one. Texts of under three characters have no trigrams: they meet
+    every text of the other side. There are at most 36 + 36² such folded texts,
+    which bounds their broadcast. Scores of returned rows are exact.
     """
     fq = folded_queries(queries)
     fn = folded_names(names)
     n_texts = _prepared(fn.select("folded").distinct(), "folded", "n")
-    name_grams = n_texts.select("folded", F.explode_outer("n_tri").alias("g")).where(F.col("g").isNotNull())
-    df = name_grams.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
     q_texts = _prepared(fq.select("q").distinct(), "q", "q")
-    q_grams = q_texts.select("q", F.explode_outer("q_tri").alias("g")).where(F.col("g").isNotNull()).join(df, "g")
-    w = Window.partitionBy("q").orderBy(F.col("df"), F.col("g"))
-    rare = q_grams.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= prefix_trigrams) \
-        .select("q", "g")
-    candidates = rare.join(name_grams, "g").select("q", "folded").distinct()
+    frequency = n_texts.select(F.explode("n_tri").alias("g")).groupBy("g").agg(F.count("*").alias("frequency"))
+    q = _rarest_first(q_texts, "q", "q_tri", frequency, floor).withColumnsRenamed({"size": "q_size", "in_prefix": "q_in"})
+    n = _rarest_first(n_texts, "folded", "n_tri", frequency, floor).withColumnsRenamed({"size": "n_size", "in_prefix": "n_in"})
+    # one join for each side's prefix: a common trigram is seldom in a prefix, so few rows meet on it
+    by_query = q.where("q_in").join(n, "g").where("q_size <= n_size").select("q", "folded")
+    by_name = n.where("n_in").join(q, "g").where("n_size < q_size").select("q", "folded")
+    short_queries = n_texts.select("folded").join(F.broadcast(q_texts.where(F.length("q") < 3).select("q")))
+    short_names = q_texts.select("q").join(F.broadcast(n_texts.where(F.length("folded") < 3).select("folded")))
+    candidates = by_query.union(by_name).union(short_queries.select("q", "folded")).union(short_names).distinct()
     scored = (
         candidates.join(q_texts, "q").join(n_texts, "folded")
         .select("q", "folded",
                 name_similarity("q", "folded", "q_sorted", "n_sorted", "q_tri", "n_tri").alias("score"))
     )
-    w2 = Window.partitionBy("q").orderBy(F.col("score").desc(), F.col("folded"))
-    best = scored.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).drop("_r")
+    w = Window.partitionBy("q").orderBy(F.col("score").desc(), F.col("folded"))
+    best = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
     return _rank(fq.join(best, "q"), fn, k)
 
 

@@ -48,19 +48,22 @@ def series_returns_window(store: Store, start, end) -> DataFrame:
     return returns.all_series_returns(quotes, store.rates(), store.index_prices(), start, end)
 
 
-def fund_returns(store: Store) -> DataFrame:
+def fund_returns(store: Store, start=None, end=None) -> DataFrame:
     """Returns of the fund series only (the rate and index branches are not computed)."""
-    return returns.price_returns(returns.fund_prices(store.quotes()))
+    lookback = returns.FUND_LOOKBACK_DAYS
+    return returns.price_returns(returns.fund_prices(store.quotes_between(start, end, lookback)), start, end, lookback)
 
 
-def benchmark_returns(store: Store, benchmark: str) -> DataFrame:
-    """Returns of one benchmark over its whole history: the rate, the index or a fund."""
+def benchmark_returns(store: Store, benchmark: str, start=None, end=None) -> DataFrame:
+    """Returns of one benchmark between ``start`` and ``end``: the rate, the index or a fund."""
     if benchmark == RATE_SERIES:
-        return returns.factor_returns(returns.rate_factors(store.rates()))
+        return returns.factor_returns(returns.rate_factors(store.rates()), start, end)
     if benchmark == INDEX_SERIES:
-        return returns.price_returns(returns.index_prices_as_series(store.index_prices()))
-    quotes = store.quotes().where(F.col("fund_id") == benchmark)
-    return returns.price_returns(returns.fund_prices(quotes))
+        prices = returns.index_prices_as_series(store.index_prices())
+        return returns.price_returns(prices, start, end, returns.INDEX_LOOKBACK_DAYS)
+    lookback = returns.FUND_LOOKBACK_DAYS
+    quotes = store.quotes_between(start, end, lookback).where(F.col("fund_id") == benchmark)
+    return returns.price_returns(returns.fund_prices(quotes), start, end, lookback)
 
 
 def monthly_returns(store: Store) -> DataFrame:
@@ -134,15 +137,15 @@ def _scorecard(series: DataFrame, rows: DataFrame, keys: tuple[str, ...], labels
     )
 
 
-def _fund_panel_rows(store: Store, bench: DataFrame) -> DataFrame:
+def _fund_panel_rows(store: Store, bench: DataFrame, start=None, end=None) -> DataFrame:
     """Non-null fund returns on the benchmark's calendar dates."""
-    funds = fund_returns(store).where(F.col("log_return").isNotNull())
+    funds = fund_returns(store, start, end).where(F.col("log_return").isNotNull())
     return funds.join(_calendar(bench), "date", "left_semi").select("series_id", "date", "log_return")
 
 
-def scorecard_all_funds(store: Store, benchmark: str = RATE_SERIES) -> DataFrame:
-    """Scorecard of every stored fund and the benchmark over the benchmark's whole calendar."""
-    bench = benchmark_returns(store, benchmark)
+def scorecard_all_funds(store: Store, benchmark: str = RATE_SERIES, start=None, end=None) -> DataFrame:
+    """Scorecard of every stored fund and the benchmark over the benchmark's calendar between ``start`` and ``end``."""
+    bench = benchmark_returns(store, benchmark, start, end)
     # one small job over the benchmark series: its number of dates and its annualized return
     totals = bench.agg(F.count(F.lit(1)).alias("n"), F.sum("log_return").alias("s")).first()
     n_dates = totals["n"]
@@ -152,7 +155,7 @@ def scorecard_all_funds(store: Store, benchmark: str = RATE_SERIES) -> DataFrame
     series = fund_ids.select("series_id", F.lit(False).alias("is_benchmark")).unionByName(
         store.spark.createDataFrame([(benchmark, True)], "series_id string, is_benchmark boolean"))
     series = series.withColumn("_n_dates", F.lit(n_dates).cast("long"))
-    rows = _fund_panel_rows(store, bench).where(F.col("series_id") != benchmark).unionByName(
+    rows = _fund_panel_rows(store, bench, start, end).where(F.col("series_id") != benchmark).unionByName(
         bench.where(F.col("log_return").isNotNull()).select("series_id", "date", "log_return"))
     return _scorecard(series, rows, (), _labels(store), bench_annual)
 

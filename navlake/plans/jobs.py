@@ -3,7 +3,8 @@
 Analytic jobs read a store loaded from the landed tables. The store is built
 once per Spark application and folder (a full refresh from the newest
 listings, written under the session's work folder) and then shared, which is
-how the store is used in production: one refresh, many analyses.
+how the store is used in production: one refresh, many analyses. Each job loads
+only the store tables that it reads.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from navlake.operators import quote_load as ql
 from navlake.operators.register import funds_from_lines
 from navlake.operators.search import resolve_ids, top_matches, top_matches_blocked
 from navlake.plans import analytics as an
-from navlake.plans import ingest
+from navlake.plans import ingest, reports
 from navlake.plans.store import MEMBERS_SCHEMA, QUOTE_REJECTS_SCHEMA, Store
 from navlake.session import new_work_path
 from navlake.sources.landed import Landed
@@ -29,29 +30,46 @@ from navlake.sources.listings import latest_listed_file, listing_manifest, rate_
 WINDOW_START = dt.date(2019, 1, 1)
 WINDOW_END = dt.date(2020, 6, 30)
 
+#: Landed tables that a store is loaded from.
+STORE_INPUTS = ("listings", "fund_register", "quote_rows", "rate_files", "index_history")
+
+#: Store tables in load order, with the step that loads each; quotes are filtered by the funds.
+_LOADS = {
+    "funds": ingest.refresh_register,
+    "quotes": ingest.refresh_quotes_full,
+    "rates": ingest.refresh_rates,
+    "index_prices": lambda store, landed, manifests: ingest.load_index_prices(store, landed),
+}
+
 _lock = threading.Lock()
-_stores: dict[tuple[str, str], tuple[Store, dict]] = {}
+_stores: dict[tuple, tuple[Store, dict]] = {}
 
 
-def loaded_store(spark: SparkSession, folder: str) -> tuple[Store, dict]:
-    """The store fully loaded from ``folder`` (built on first use in this application)."""
-    key = (spark.sparkContext.applicationId, folder)
+def loaded_store(spark: SparkSession, folder: str, *tables: str) -> tuple[Store, dict]:
+    """The store with ``tables`` (all, if none is named) loaded from ``folder``, and what each load returned.
+
+    A table is loaded when a job of this application first asks for it. When
+    files have landed since, a new store is started.
+    """
+    wanted = set(tables or _LOADS) | ({"funds"} if "quotes" in tables else set())
+    landed = Landed(spark, folder)
     with _lock:
+        key = (spark.sparkContext.applicationId, folder, landed.version(*STORE_INPUTS))
         if key not in _stores:
-            landed = Landed(spark, folder)
             store = Store(spark, new_work_path(spark, "store"))
             store.create_tables()
-            manifests = ingest.Manifests.materialized(store, landed.listings)
-            info = {"register": ingest.refresh_register(store, landed, manifests=manifests)}
-            info["quotes"] = ingest.refresh_quotes_full(store, landed, manifests=manifests)
-            info["rates"] = ingest.refresh_rates(store, landed, manifests=manifests)
-            ingest.load_index_prices(store, landed)
-            _stores[key] = (store, info)
-        return _stores[key]
+            _stores[key] = store, {}
+        store, done = _stores[key]
+        for table, load in _LOADS.items():
+            if table in wanted and table not in done:
+                if "manifests" not in done:
+                    done["manifests"] = ingest.Manifests.materialized(store, landed.listings)
+                done[table] = load(store, landed, manifests=done["manifests"])
+        return store, done
 
 
-def _store(spark, folder) -> Store:
-    return loaded_store(spark, folder)[0]
+def _store(spark: SparkSession, folder: str, *tables: str) -> Store:
+    return loaded_store(spark, folder, *tables)[0]
 
 
 # -- listings ---------------------------------------------------------------------
@@ -120,12 +138,12 @@ def unseen_rate_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_register_job(spark: SparkSession, folder: str) -> DataFrame:
     """The funds table rebuilt from the newest register file."""
-    return _store(spark, folder).funds()
+    return _store(spark, folder, "funds").funds()
 
 
 def register_load_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the newest register file that do not become funds, with the reason."""
-    return _store(spark, folder).read("register_rejects")
+    return _store(spark, folder, "funds").read("register_rejects")
 
 
 def register_by_fetch(listings: DataFrame, fund_register: DataFrame) -> DataFrame:
@@ -152,12 +170,12 @@ def register_by_fetch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_quotes_full_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes after loading every listed quote file version in one run."""
-    return _store(spark, folder).quotes()
+    return _store(spark, folder, "quotes").quotes()
 
 
 def quote_load_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Landed quote lines of loaded members that the full load does not store, with the reason."""
-    store, info = loaded_store(spark, folder)
+    info = loaded_store(spark, folder, "quotes")[1]
     path = info["quotes"].get("rejects")
     if path is None:
         return spark.createDataFrame([], QUOTE_REJECTS_SCHEMA)
@@ -166,7 +184,7 @@ def quote_load_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per member of the full load: order, month, counts and whether it supplies its month."""
-    store, info = loaded_store(spark, folder)
+    info = loaded_store(spark, folder, "quotes")[1]
     path = info["quotes"].get("members")
     if path is None:
         return spark.createDataFrame([], MEMBERS_SCHEMA)
@@ -203,17 +221,17 @@ def refresh_store_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_rates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The rates table loaded from the newest rates listing."""
-    return _store(spark, folder).rates()
+    return _store(spark, folder, "rates").rates()
 
 
 def rate_file_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Listed rate files that give no rate, with the reason."""
-    return _store(spark, folder).read("rate_rejects")
+    return _store(spark, folder, "rates").read("rate_rejects")
 
 
 def load_index_prices_job(spark: SparkSession, folder: str) -> DataFrame:
     """The index price table used as the ``ibov`` series."""
-    return _store(spark, folder).index_prices()
+    return _store(spark, folder, "index_prices").index_prices()
 
 
 # -- returns and periods -------------------------------------------------------------
@@ -243,29 +261,29 @@ def monthly_return_signs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fund_cumulative_return_job(spark: SparkSession, folder: str) -> DataFrame:
-    return an.fund_cumulative_return(_store(spark, folder))
+    return an.fund_cumulative_return(_store(spark, folder, "quotes"))
 
 
 def benchmark_relative_curve_job(spark: SparkSession, folder: str) -> DataFrame:
-    return an.benchmark_relative_curve(_store(spark, folder), "cdi")
+    return an.benchmark_relative_curve(_store(spark, folder, "quotes", "rates"), "cdi")
 
 
 # -- all funds against a benchmark -------------------------------------------------
 
 def scorecard_all_funds_cdi_job(spark: SparkSession, folder: str) -> DataFrame:
-    return an.scorecard_all_funds(_store(spark, folder), "cdi")
+    return an.scorecard_all_funds(_store(spark, folder, "quotes", "rates"), "cdi")
 
 
 def scorecard_all_funds_ibov_job(spark: SparkSession, folder: str) -> DataFrame:
-    return an.scorecard_all_funds(_store(spark, folder), "ibov")
+    return an.scorecard_all_funds(_store(spark, folder, "quotes", "index_prices"), "ibov")
 
 
 def fund_benchmark_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
-    return an.fund_benchmark_correlation(_store(spark, folder), "cdi")
+    return an.fund_benchmark_correlation(_store(spark, folder, "quotes", "rates"), "cdi")
 
 
 def all_pairs_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
-    return an.all_pairs_correlation(_store(spark, folder), "cdi")
+    return an.all_pairs_correlation(_store(spark, folder, "quotes", "rates"), "cdi")
 
 
 # -- comparison requests -----------------------------------------------------------
@@ -298,21 +316,42 @@ def compare_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     return an.compare_correlations(_store(spark, folder), _requests(spark, folder))
 
 
+def fund_performance_window_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Curve, performance table and benchmark-relative curve of each requested fund over its request's period."""
+    return reports.fund_performance_window(_store(spark, folder), _requests(spark, folder))
+
+
+def request_performance_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-by-month performance table of each request's series over the request's period."""
+    return reports.request_performance_table(_store(spark, folder), _requests(spark, folder))
+
+
+def class_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Funds ranked within their class by Sharpe ratio over the last one, two and three years."""
+    return reports.class_ranking(_store(spark, folder, "quotes", "rates"))
+
+
+def rate_refresh_by_fetch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rates table after each scheduled run, to check that no later run changes a stored date."""
+    landed = Landed(spark, folder)
+    return reports.rates_by_fetch(landed.listings, landed.rate_files, unseen_rate_files(landed.listings))
+
+
 # -- name search -------------------------------------------------------------------
 
 def find_funds_job(spark: SparkSession, folder: str) -> DataFrame:
     """For every search text, the five most similar registered fund names."""
-    return top_matches(Landed(spark, folder).name_queries, _store(spark, folder).funds(), 5)
+    return top_matches(Landed(spark, folder).name_queries, _store(spark, folder, "funds").funds(), 5)
 
 
 def find_funds_blocked_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate top-five search that only scores names sharing a rare trigram with the query."""
-    return top_matches_blocked(Landed(spark, folder).name_queries, _store(spark, folder).funds(), 5)
+    return top_matches_blocked(Landed(spark, folder).name_queries, _store(spark, folder, "funds").funds(), 5)
 
 
 def resolve_fund_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each search text's best match turned into a fund id."""
-    funds = _store(spark, folder).funds()
+    funds = _store(spark, folder, "funds").funds()
     return resolve_ids(top_matches(Landed(spark, folder).name_queries, funds, 5), funds)
 
 

@@ -14,6 +14,7 @@ The landed inputs are Parquet tables in one folder, one table per name:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LANDED_TABLES = (
     "quote_rows", "fund_register", "listings", "rate_files",
@@ -40,6 +41,12 @@ class Landed:
     def table(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.folder, name)
 
+    def version(self, *names: str) -> tuple:
+        """A fingerprint of the files that hold the tables: it changes when files land. Their content isn't read."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+            .load(landed_path(self.folder, "{" + ",".join(names) + "}")).select("path", "length", "modificationTime")
+        return tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
     @property
     def quote_rows(self) -> DataFrame:
         return self.table("quote_rows")
