@@ -10,8 +10,13 @@ A bucket's members aren't paired with each other. Each is compared with the
 bucket's best connected member, the one that shares the most buckets with
 others: among edited copies of one text that is the text nearest to all. The
 comparison uses the full sets. Verified links are joined to components by
-alternating large-star and small-star steps. Work and output therefore grow with
-the members of a bucket, not with their square.
+alternating large-star and small-star steps.
+
+Two members may resemble each other but not that one. Buckets whose members are
+still in several components are therefore sorted by the bands that follow, which
+brings the most similar members together, and neighbours of different components
+are compared too. Work and output grow with the members of a bucket, not with
+their square.
 
 A null, empty or wordless text has an empty set and is linked with nothing. A
 text with fewer words than a run is one run. doc_id must be unique. Other
@@ -24,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake.llm.components import connected_components, stored
@@ -95,11 +100,28 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(listed, "doc_id long, shingles array<long>")
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of a class (a) and the best connected member (b) of one of its buckets."""
-    members = classes.select("class_id", F.explode("bands").alias("bucket"))
+def _buckets(classes: DataFrame) -> DataFrame:
+    """class_id, bucket, the keys of the two bands that follow, and n (members) of buckets with several members."""
+    following = [F.element_at("bands", F.col("band") % BANDS + 1), F.element_at("bands", (F.col("band") + 1) % BANDS + 1)]
+    members = classes.select("class_id", "bands", F.posexplode("bands").alias("at", "bucket")).withColumn("band", F.col("at") + 1)
+    members = members.select("class_id", "bucket", following[0].alias("second"), following[1].alias("third"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(sizes, "bucket"), "buckets")
+    return stored(members.join(sizes, "bucket"), "buckets")
+
+
+def _neighbours(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of classes of different components that follow each other in a bucket sorted by its next bands."""
+    placed = members.join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "class_id"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    order = Window.partitionBy("bucket", "second").orderBy("third", "class_id")
+    beside = F.lag(F.struct("class_id", "component")).over(order)
+    pairs = placed.join(mixed, "bucket", "left_semi").select("class_id", "component", beside.alias("beside")).where("component != beside.component")
+    return pairs.select(F.least("class_id", "beside.class_id").alias("a"), F.greatest("class_id", "beside.class_id").alias("b")).distinct()
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs of a class (a) and the best connected member (b) of one of its buckets."""
     reach = members.groupBy("class_id").agg(F.sum("n").alias("reach"))
     best = members.join(reach, "class_id").groupBy("bucket").agg(F.max(F.struct("reach", (-F.col("class_id")).alias("b"))).alias("best"))
     pairs = members.join(best, "bucket").select(F.col("class_id").alias("a"), (-F.col("best.b")).alias("b"))
@@ -122,8 +144,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sketches = stored(_sketches(documents, words), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands"))
     classes = stored(classes, "classes")
-    pairs = stored(_candidates(classes), "pairs")
-    components = connected_components(_linked(pairs, documents, words, percent))
+    members = _buckets(classes)
+    links = stored(_linked(stored(_candidates(members), "pairs"), documents, words, percent), "links")
+    components = connected_components(links)
+    more = stored(_linked(stored(_neighbours(members, components), "neighbours"), documents, words, percent), "more-links")
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
     groups_of = classes.select("set_id", "class_id").join(components, F.col("class_id") == F.col("node"), "left")
     groups_of = groups_of.select("set_id", F.coalesce("component", "class_id").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", "set_id").join(groups_of, "set_id", "left")
