@@ -1,19 +1,22 @@
 """Find passages that several documents share, with sparse suffix arrays.
 
-Instead of sorting the suffixes at every word, only those at minimisers are kept:
-the word positions whose next 20 words have the smallest hash among 31
-neighbouring ones. The choice depends on content alone, so every copy of a passage
-of 50 words or more keeps the same suffixes. Kept suffixes are ranked by their
-first 20, 35 and 50 words, and each is compared with one that agrees with it
-the longest, in another document. Starting there, the shared passage is extended
-word by word to both sides; it counts if it reaches 50 words.
-
-Suffixes with a common beginning are summarised by their first and last document
-before they are joined again, so a passage that a third of all documents share
-is never gathered in one place. Documents are compared by their words,
-lower-cased (A-Z) and separated by white space. Texts that are null or shorter
-than a passage share nothing; repetition inside one document doesn't count.
-doc_id must be unique. Other columns are ignored.
+A passage counts from 50 words on, so every start of 50 words (a window) that
+another document has too belongs to one. Sorting all windows would be dear. Only
+the suffixes at minimisers are looked at first: the word positions whose next 20
+words have the smallest hash among 31 neighbouring ones. Each window belongs to one
+of them, and the choice depends on the window's words alone, so equal windows have
+equal minimisers. Windows whose minimiser starts as one in another document does
+are then compared in full, all 50 words wherever the minimiser stands in them.
+
+Of equal windows only the first and the last document are kept, which gives every
+window a partner in another document if there is one, and a passage that a third of
+all documents share is never gathered in one place. From there the shared passage is
+extended word by word to both sides. So every word of a repeated passage is reported,
+with some document that has the passage, but not with each of them.
+
+Documents are compared by their words, lower-cased (A-Z) and separated by white
+space. Texts that are null or shorter than a passage share nothing; repetition inside
+one document doesn't count. doc_id must be unique. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.llm.components import stored
@@ -30,65 +33,49 @@ from navlake.llm.words import groups, hashed, shingles
 
 PASSAGE_WORDS = 50
 START_WORDS = 20
-STEP_WORDS = 15
 
 
-def minimisers(words: np.ndarray) -> np.ndarray:
-    """Positions of the suffixes to keep; ``words`` has PASSAGE_WORDS hashes at least."""
+def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the suffixes to keep, and the first and the number of the windows that belong to each.
+
+    ``words`` has PASSAGE_WORDS hashes at least.
+    """
     starts = shingles(words, START_WORDS)
     around = np.lib.stride_tricks.sliding_window_view(starts, PASSAGE_WORDS - START_WORDS + 1)
-    return np.unique(around.argmin(axis=1) + np.arange(len(around)))
+    at, first, size = np.unique(around.argmin(axis=1) + np.arange(len(around)), return_index=True, return_counts=True)
+    return starts[at], first, size
 
 
 def _suffixes(documents: DataFrame) -> DataFrame:
-    """doc_id, position and hashes of the first 20 (a), next 15 (b) and next 15 words (c; null past the end)."""
+    """doc_id, start (hash of the first 20 words), and the first and the number of the windows of each kept suffix."""
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for start, texts in groups(batch.column(1)):
                 hashes, first = hashed(texts)
-                found: list[list[np.ndarray]] = [[np.empty(0, np.int64)] * 5]
+                found: list[list[np.ndarray]] = [[np.empty(0, np.int64)] * 4]
                 for i, (lo, hi) in enumerate(zip(first[:-1], first[1:])):
                     if hi - lo >= PASSAGE_WORDS:
-                        words = hashes[lo:hi]
-                        at = minimisers(words)
-                        steps = np.append(shingles(words, STEP_WORDS), np.zeros(PASSAGE_WORDS, np.uint64))
-                        b, c = steps[at + START_WORDS], steps[at + START_WORDS + STEP_WORDS]
-                        found.append([np.full(len(at), ids[start + i]), at, *(x.view(np.int64) for x in (shingles(words, START_WORDS)[at], b, c))])
-                doc, at, a, b, c = map(np.concatenate, zip(*found))
-                columns = [pa.array(doc), pa.array(at), pa.array(a), pa.array(b, mask=b == 0), pa.array(c, mask=c == 0)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "a", "b", "c"])
-
-    return documents.select("doc_id", "text").mapInArrow(kept, "doc_id long, at long, a long, b long, c long")
-
-
-def _ends(suffixes: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """First and last suffix of those that agree in ``keys``, where these are of different documents."""
-    place = F.struct("doc_id", "at")
-    ends = suffixes.dropna(subset=keys).groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return ends.where("first.doc_id != last.doc_id").select(*keys, F.struct("first", "last").alias(name))
-
+                        starts, *windows = minimisers(hashes[lo:hi])
+                        found.append([np.full(len(starts), ids[start + i]), starts.view(np.int64), *windows])
+                columns = [pa.array(c, pa.int64()) for c in map(np.concatenate, zip(*found))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "first", "size"])
 
-def _other(ends: Column) -> Column:
-    """The first of the two that is in another document."""
-    return F.when(ends["first"]["doc_id"] != F.col("doc_id"), ends["first"]).otherwise(ends["last"])
+    return documents.select("doc_id", "text").mapInArrow(kept, "doc_id long, start long, first long, size long")
 
 
-def _seeds(suffixes: DataFrame) -> DataFrame:
-    """For each pair of documents (doc_id, other_id), where their texts agree for 20 words or more."""
-    suffixes = stored(suffixes, "suffixes")
-    near = stored(_ends(suffixes, ["a"], "near"), "shared-starts")  # apart, so that Spark can split a common start's join
-    shared = stored(suffixes.join(near, "a"), "shared-suffixes")
-    nearer = stored(_ends(shared, ["a", "b"], "nearer"), "shared-starts")
-    nearest = stored(_ends(shared, ["a", "b", "c"], "nearest"), "shared-starts")
-    ranked = shared.join(nearer, ["a", "b"], "left").join(nearest, ["a", "b", "c"], "left")
-    other = ranked.select("doc_id", "at", _other(F.coalesce("nearest", "nearer", "near")).alias("other"))
-    return other.groupBy("doc_id", F.col("other.doc_id").alias("other_id")).agg(F.array_sort(F.collect_list(F.struct("at", F.col("other.at").alias("there")))).alias("seeds"))
+def _candidates(documents: DataFrame) -> DataFrame:
+    """doc_id and ranges (first, size) of the windows whose minimiser starts as one in another document does."""
+    suffixes = stored(_suffixes(documents), "suffixes")
+    ends = suffixes.groupBy("start").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = stored(ends.where("low < high").select("start"), "shared-starts")  # apart, so that Spark can split a common start's join
+    ranges = suffixes.join(shared, "start").groupBy("doc_id").agg(F.collect_list(F.struct("first", "size")).alias("ranges"))
+    return stored(ranges, "ranges")
 
 
-def _words(documents: DataFrame) -> DataFrame:
-    """doc_id and the 32-bit hashes of its words."""
+def _words(documents: DataFrame, ranges: DataFrame) -> DataFrame:
+    """doc_id, the 32-bit hashes of its words, and position and hash of each window in its ranges."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,9 +83,37 @@ def _words(documents: DataFrame) -> DataFrame:
                 hashes, first = hashed(texts)
                 short = (hashes >> np.uint64(32)).astype(np.uint32)
                 words = pa.array([short[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), words], ["doc_id", "words"])
+                at, keys = [], []
+                for own, a, b in zip(batch.column(2).slice(start, len(texts)), first[:-1], first[1:]):
+                    low, size = (own.values.field(i).to_numpy() for i in range(2))
+                    places = np.sort(np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum()))
+                    at.append(places)
+                    keys.append(shingles(hashes[a:b], PASSAGE_WORDS)[places].view(np.int64))
+                lists = [pa.array(x, pa.list_(pa.int64())) for x in (at, keys)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), words, *lists], ["doc_id", "words", "at", "windows"])
+
+    texts = documents.select("doc_id", "text").join(ranges.hint("shuffle_hash"), "doc_id")
+    return texts.mapInArrow(listed, "doc_id long, words binary, at array<long>, windows array<long>")
+
+
+def _seeds(words: DataFrame) -> DataFrame:
+    """For each pair of documents (doc_id, other_id), the positions of equal windows."""
+    windows = words.select("doc_id", F.explode(F.arrays_zip("at", "windows")).alias("w")).select("doc_id", "w.at", F.col("w.windows").alias("window"))
+    place = F.struct("doc_id", "at")
+    ends = windows.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    ends = stored(ends.where("low.doc_id != high.doc_id"), "shared-windows")
+    other = F.when(F.col("low.doc_id") != F.col("doc_id"), F.col("low")).otherwise(F.col("high"))
+    pairs = windows.join(ends, "window").select("doc_id", "at", other.alias("other"))
+    return pairs.groupBy("doc_id", F.col("other.doc_id").alias("other_id")).agg(F.collect_list(F.struct("at", F.col("other.at").alias("there"))).alias("seeds"))
+
 
-    return documents.select("doc_id", "text").mapInArrow(listed, "doc_id long, words binary")
+def run_starts(at: np.ndarray, there: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs of equal positions in order, without those that only carry on the pair before them."""
+    order = np.argsort(at, kind="stable")
+    at, there = at[order], there[order]
+    fresh = np.ones(len(at), bool)
+    fresh[1:] = (np.diff(at) != 1) | (np.diff(there) != 1)
+    return list(zip(at[fresh].tolist(), there[fresh].tolist()))
 
 
 def agreement(x: np.ndarray, y: np.ndarray) -> int:
@@ -133,16 +148,16 @@ def passages(x: np.ndarray, y: np.ndarray, seeds: list[tuple[int, int]]) -> list
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Return doc_id, start_word, end_word (exclusive) and other_id, a document that has the passage too."""
-    seeds = stored(_seeds(_suffixes(documents)), "seeds")
-    wanted = seeds.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-    words = stored(_words(documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")), "words")
+    words = stored(_words(documents, _candidates(documents)), "words")
+    seeds = stored(_seeds(words), "seeds")
+    words = words.select("doc_id", "words")
     pairs = seeds.join(words.toDF("doc_id", "x"), "doc_id").join(words.toDF("other_id", "y"), "other_id")
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, other, seeds, x, y in zip(*(batch.column(i) for i in range(5))):
-                pairs = [(s["at"], s["there"]) for s in seeds.as_py()]
+                pairs = run_starts(*(seeds.values.field(i).to_numpy() for i in range(2)))
                 spans = passages(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32), pairs)
                 rows += [(doc.as_py(), a, b, other.as_py()) for a, b in spans]
             columns = list(zip(*rows)) or [()] * 4

@@ -239,6 +239,32 @@ def test_repeated_passages_cover_shared_runs(rows):
     assert (found[found.doc_id > 1].end_word - found[found.doc_id > 1].start_word == 55).all()
 
 
+def test_repeated_passages_are_found_around_a_common_core(rows):
+    core = prose(5, 49)  # one word short of a passage, in every document
+    texts = [f"{prose(300 + i, 60)} a{i} {core} b{i} {prose(400 + i, 60)}" for i in range(12)]
+    for k in range(1, 11):  # two documents each share some words before the core too
+        for half in (0, 1):
+            texts.append(f"{prose(500 + 2 * k + half, 60)} c{k}{half} {' '.join(f's{k}x{j}' for j in range(k))} {core} d{k}{half} {prose(700 + 2 * k + half, 60)}")
+    found = repeated_passages.repeated_passages(rows(texts)).toPandas()
+    assert {(r.doc_id, r.start_word, r.end_word, r.other_id) for r in found.itertuples()} == {
+        (12 + 2 * (k - 1) + half, 61, 61 + k + 49, 12 + 2 * (k - 1) + 1 - half) for k in range(1, 11) for half in (0, 1)
+    }
+
+
+def test_repeated_passages_cover_every_repeated_window(rows):
+    r = random.Random(8)
+    parts = [prose(800 + i, 30).split() for i in range(9)]
+    texts = [" ".join(w for _ in range(8) for w in r.choice(parts)[r.randint(0, 9) :]) for _ in range(40)]
+    where: dict[tuple, set] = {}
+    words = [t.split() for t in texts]
+    for i, own in enumerate(words):
+        for at in range(len(own) - 49):
+            where.setdefault(tuple(own[at : at + 50]), set()).add(i)
+    expected = {(i, k) for i, own in enumerate(words) for at in range(len(own) - 49) if len(where[tuple(own[at : at + 50])]) > 1 for k in range(at, at + 50)}
+    found = repeated_passages.repeated_passages(rows(texts)).collect()
+    assert expected and {(f.doc_id, k) for f in found for k in range(f.start_word, f.end_word)} == expected
+
+
 def test_license_labels(rows):
     texts = ["Licensed under CC BY-NC 4.0.", "GNU General Public License, version 3. All rights reserved", "cc by cc by", "The MIT License", "license to chill", *ODD]
     found = collected(license_scan.license_labels(rows(texts)))
