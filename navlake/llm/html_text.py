@@ -5,13 +5,16 @@ with its path of enclosing elements. For every path and every enclosing path the
 text length and punctuation a block are added up; link text doesn't count. A
 path's score is smoothed with those of the paths around it, an enclosing path
 counting half as much a level, so a short heading beside long paragraphs scores
-with them. Paths that reach a share of the page's best score are content, and
-all of their blocks are kept.
+with them. Paths that reach a share of the page's best score are content. They only
+tell where the article is: the lowest element around all of them is its container,
+where every block is kept, however short. Outside it, blocks that are mostly links
+are menus and left out; other text is kept.
 
 Elements that are never part of an article by their name, role, class or id
 (menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
-styles, reader comments, hidden parts) are left out before that, and so is all
-that stands outside ``article`` or ``main`` if the page has one with text.
+styles, reader comments, hidden parts) are left out before that. If ``article`` or
+``main`` elements hold all content paths and nearly all text, they are the container
+and nothing outside them is kept.
 
 A null or empty page gives an empty text. Broken markup is read as browsers do:
 unclosed elements end with their parents, and a tag cut off at the end of the page
@@ -24,12 +27,14 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Share of the best path's score that makes a path content, and what a level up counts.
+#: Share of the best path's score that makes a path content (and of a page's text that makes the text
+#: outside an article more than a remark), and what a level up counts.
 THRESHOLD = 0.1
 LEVEL = 0.5
 #: Characters of text that one punctuation mark is worth.
@@ -70,15 +75,15 @@ def _left_out(tag: str, attributes: str, inside: bool) -> bool:
 
 
 class _Block:
-    __slots__ = ("path", "inside", "parts", "linked")
+    __slots__ = ("path", "places", "inside", "parts", "linked")
 
-    def __init__(self, path: tuple[str, ...], inside: bool):
-        self.path, self.inside, self.parts, self.linked = path, inside, [], 0
+    def __init__(self, path: tuple[str, ...], places: tuple[int, ...], inside: bool):
+        self.path, self.places, self.inside, self.parts, self.linked = path, places, inside, [], 0
 
 
-def blocks_of(html: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
-    """Path, whether in an article, text and length of link text of each block that may be content."""
-    stack: list[tuple[str, bool, bool]] = []  # element, left out, in an article
+def blocks_of(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], bool, str, int]]:
+    """Path, where its elements begin, whether in an article, text and length of link text of each block that may be content."""
+    stack: list[tuple[str, bool, bool, int]] = []  # element, left out, in an article, where it begins
     blocks: list[_Block] = []
     fresh, link, at = True, False, 0
 
@@ -89,7 +94,8 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
         if fresh:
             if not text.strip():
                 return
-            blocks.append(_Block(tuple(x[0] for x in stack if x[0] not in _INLINE), bool(stack) and stack[-1][2]))
+            around = [x for x in stack if x[0] not in _INLINE]
+            blocks.append(_Block(tuple(x[0] for x in around), tuple(x[3] for x in around), bool(stack) and stack[-1][2]))
             fresh = False
         blocks[-1].parts.append(text)
         blocks[-1].linked += len(text) * link
@@ -147,19 +153,21 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
                 if stack[i][0] not in _INLINE and stack[i][0] not in closes and tag not in ("tr",):
                     break
         out, inside = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-        stack.append((tag, out or _left_out(tag, attributes, inside), inside or tag in ("article", "main")))
+        stack.append((tag, out or _left_out(tag, attributes, inside), inside or tag in ("article", "main"), start))
     texts = ((b, " ".join(unescape("".join(b.parts)).split())) for b in blocks)
-    return [(b.path, b.inside, text, b.linked) for b, text in texts if text]
+    return [(b.path, b.places, b.inside, text, b.linked) for b, text in texts if text]
+
+
+def _mostly_links(block: tuple) -> bool:
+    return block[4] >= len(block[3]) / 2
 
 
 def main_text(html: str | None) -> str:
     """The blocks of a page's content, one a line."""
     blocks = blocks_of(html or "")
-    if any(inside for _, inside, _, _ in blocks):
-        blocks = [b for b in blocks if b[1]]
     weight: dict[tuple, float] = defaultdict(float)
     count: dict[tuple, int] = defaultdict(int)
-    for path, _, text, linked in blocks:
+    for path, _, _, text, linked in blocks:
         value = max(0, len(text) - linked) + PUNCTUATION * len(_MARKS.findall(text)) * (linked < len(text) / 2)
         for depth in range(1, len(path) + 1):
             weight[path[:depth]] += value
@@ -172,7 +180,12 @@ def main_text(html: str | None) -> str:
 
     score = {path: smoothed(path) for path in {b[0] for b in blocks}}
     least = THRESHOLD * max(score.values(), default=0.0)
-    return "\n".join(text for path, _, text, _ in blocks if score[path] >= least)
+    content = [b for b in blocks if score[b[0]] >= least and not _mostly_links(b)]
+    outside = sum(len(text) - linked for _, _, inside, text, linked in blocks if not inside)
+    if content and all(b[2] for b in content) and outside < THRESHOLD * sum(len(b[3]) - b[4] for b in blocks):
+        return "\n".join(b[3] for b in blocks if b[2])
+    container = commonprefix([b[1][:-1] for b in content])
+    return "\n".join(b[3] for b in blocks if b[1][: len(container)] == container or not _mostly_links(b))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -186,6 +186,23 @@ def test_main_text_leaves_out_everything_around_it(spark):
     assert [found[i].text for i in (2, 3, 4)] == ["", "", "only text"]
 
 
+def test_main_text_keeps_short_blocks_of_the_article():
+    long = ["A sentence, with a comma; and more: " * 4 + f"end {i}." for i in range(5)]
+    items = [f"short item {i}" for i in range(30)]
+    inner = "<h2>Head</h2>" + "".join(f"<p>{p}</p>" for p in long) + "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul><table><tr><td>1<td>2</table>"
+    expected = "\n".join(["Head", *long, *items, "1", "2"])
+    menu = "<div><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></div>"
+    assert html_text.main_text(f"<body>{menu}<article>{inner}</article>") == expected
+    assert html_text.main_text(f"<body>{menu}<div><div>{inner}</div></div>") == expected
+
+
+def test_main_text_keeps_a_story_beside_an_article_element():
+    story = [f"The story goes on, and on; part {i}." for i in range(20)]
+    teaser = "Read this one too, it is good. " * 9
+    page = f"<body><div>{''.join(f'<p>{p}</p>' for p in story)}</div><article><p>{teaser}</p></article>"
+    assert html_text.main_text(page) == "\n".join([*story, teaser.strip()])
+
+
 def test_word_likelihood_sums_all_segmentations():
     pieces = {bytes([i]): math.log(0.001) for i in range(256)} | {b" ": math.log(0.2), b"a": math.log(0.3), b"b": math.log(0.1), b" a": math.log(0.1), b"ab": math.log(0.2)}
     model = text_likelihood.PieceModel(pieces, 0.0)
