@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone", "login", "account")
 BASE_KINDS = KINDS[:4]
 
-#: Words that introduce an identifier; found as written here, capitalised and in capitals.
+#: Words that introduce an identifier, in small letters or capitals.
 CUES = ("account number", "account no", "acct", "iban", "passport", "social security", "ssn", "tax id", "national id")
 
 _MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -41,7 +41,10 @@ _DIGITS = re.compile(r"[0-9]+")
 _NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/:@]{1,200}:[^\s/@]{1,200})@")
-_ACCOUNT = re.compile(r"(?:[ .:#]| no| number| is){0,4}([A-Z0-9](?:[ -]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
+# In capitals, NO and IS also begin the account numbers of two countries; only the whole words are skipped.
+_ACCOUNT = re.compile(r"(?:[ .:#]| [Nn]o| [Nn]umber| [Ii]s|(?i: no| number| is)(?![A-Za-z0-9])){0,4}([A-Z0-9](?:[ -]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
+
+_SMALL = str.maketrans({c: c + 32 for c in range(65, 91)})  # A-Z only, so that positions stay
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -56,8 +59,7 @@ def _anchors():
         automaton.add_word(sign, (sign if sign in "@+" else "0", 1))
     automaton.add_word("://", ("/", 3))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, ("account", len(form)))
+        automaton.add_word(cue, ("account", len(cue)))
     automaton.make_automaton()
     return automaton
 
@@ -78,7 +80,7 @@ def find(text: str | None) -> list[tuple[str, int, int]]:
         if valid:
             found[kind].append((kind, start, end))
 
-    for last, (sign, width) in _anchors().iter(text or ""):
+    for last, (sign, width) in _anchors().iter((text or "").translate(_SMALL)):
         at = last - width + 1
         if sign == "0":
             if at >= past["ip"]:

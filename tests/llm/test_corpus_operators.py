@@ -157,6 +157,22 @@ def test_redaction_replaces_only_personal_data(rows):
     assert personal_data.redact(table).columns == table.columns
 
 
+def test_identifiers_are_found_in_any_case():
+    # all numbers are made up for the test
+    numbers = {
+        "Social Security Number: ": "123-45-6789",
+        "Tax ID: ": "12-3456789",
+        "Account Number: ": "12345678",
+        "Passport No: ": "X1234567",
+        "PASSPORT NO. ": "X1234567",
+        "passport no": "12345678",
+        "É National Id Is ": "99 88 77",
+        "IBAN ": "NO00 1234 5678 901",
+    }
+    for cue, number in numbers.items():
+        assert personal_data.redacted(f"{cue}{number}, and so on") == f"{cue}<ACCOUNT>, and so on"
+
+
 def test_vector_search_equals_brute_force(spark):
     r = np.random.default_rng(5)
     vectors = r.integers(-900, 900, (2500, 12))
