@@ -66,15 +66,29 @@ _PLAIN = [
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain", 0.9),
     ("mit", "mit", "mit license", 0.8),
     ("isc", "isc", "isc license", 0.8),
-    ("bsd-2-clause", "bsd", "(?:2 clause|simplified) bsd license", 0.9),
-    ("bsd-3-clause", "bsd", "(?:3 clause|new|modified|revised) bsd license", 0.9),
-    ("bsd-4-clause", "bsd", "(?:4 clause|original) bsd license", 0.9),
+    ("bsd-2-clause", "bsd", "(?:(?:2 clause|simplified) bsd license|bsd 2 clause(?: simplified)?(?: license)?)", 0.9),
+    ("bsd-3-clause", "bsd", "(?:(?:3 clause|new|modified|revised) bsd license|bsd 3 clause(?: new or revised)?(?: license)?)", 0.9),
+    ("bsd-4-clause", "bsd", "(?:(?:4 clause|original) bsd license|bsd 4 clause(?: original or old)?(?: license)?)", 0.9),
     ("bsd", "bsd", "bsd license", 0.8),
     ("zlib", "zlib", "zlib license", 0.8),
     ("proprietary", "confidential", "proprietary and confidential", 0.7),
     ("reserved", "rights", "(?:all|some) rights reserved", 0.7),
 ]
 
+#: SPDX identifiers without versions, in words, and their labels.
+_IDENTIFIERS = {
+    "mit": "mit",
+    "mit 0": "mit-0",
+    "isc": "isc",
+    "bsd 2 clause": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
+    "bsd 4 clause": "bsd-4-clause",
+    "0bsd": "0bsd",
+    "unlicense": "unlicense",
+    "zlib": "zlib",
+    "wtfpl": "wtfpl",
+}
+
 #: The elements of a Creative Commons license in short and in words.
 _COMMONS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s?(?: works)?"}
 _COMMONS_KINDS = ("by-nc-sa", "by-nc-nd", "by-sa", "by-nd", "by-nc", "by")
@@ -106,6 +120,8 @@ def rules() -> list[Rule]:
             numbered.append(Rule(full, "commons", f"creative commons {words} (?:international |unported |generic )?(?:public )?license (?:version )?{_number(version)}", 1.0))
         general.append(Rule(f"cc-{kind}", "commons", f"creative commons {words}", 0.9))
         general.append(Rule(f"cc-{kind}", "cc", f"cc {short}", 0.8))
+    for words in sorted(_IDENTIFIERS, key=len, reverse=True):  # "mit 0" before "mit"
+        identifiers.append(Rule(_IDENTIFIERS[words], "spdx", f"spdx license identifier {words}", 1.0))
     general.append(Rule("cc0", "cc0", "cc0", 0.9))
     return [*identifiers, *numbered, *(Rule(*x) for x in _PLAIN), *general]
 

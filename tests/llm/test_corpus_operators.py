@@ -307,6 +307,14 @@ def test_license_labels(rows):
     assert len(license_scan.rules()) > 200
 
 
+def test_common_license_statements(rows):
+    names = ["MIT", "MIT-0", "ISC", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "0BSD", "Unlicense", "Zlib", "WTFPL", "Apache-2.0", "MPL-2.0"]
+    texts = {f"// SPDX-License-Identifier: {x}\nint x;": x.lower() for x in names}
+    texts |= {"BSD 3-Clause License": "bsd-3-clause", "the BSD 2-Clause \"Simplified\" License": "bsd-2-clause", "3-clause BSD license": "bsd-3-clause"}
+    found = collected(license_scan.license_labels(rows(list(texts))))
+    assert [found[i].labels for i in range(len(texts))] == [[x] for x in texts.values()]
+
+
 def test_empty_tables_and_pipeline_stages(spark, rows, tmp_path):
     import corpus_pipeline
 
