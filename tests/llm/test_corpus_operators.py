@@ -315,6 +315,17 @@ def test_common_license_statements(rows):
     assert [found[i].labels for i in range(len(texts))] == [[x] for x in texts.values()]
 
 
+def test_near_duplicates_are_dropped_whatever_their_ids(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (prose(900 + i, 80) for i in range(4))
+    documents = [(None, a), (None, b), (None, b), (5, c), (5, c), (5, d), (3, d), (None, d)]
+    table = spark.createDataFrame(documents, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (5, c), (3, d)], key=str)
+
+
 def test_empty_tables_and_pipeline_stages(spark, rows, tmp_path):
     import corpus_pipeline
 
