@@ -29,7 +29,9 @@ BLOCK_WORDS, LEAST_BLOCKS = 256, 64
 #: Blocks that an output shard holds on average.
 SHARD_BLOCKS = 1 << 16
 #: Documents laid out together.
-RUN_ROWS = 20_000
+RUN_ROWS = 2_000
+#: Slots that one task maps to blocks, about.
+TASK_SLOTS = 1 << 18
 #: Rounds of the permutation; each one exchanges about half of all pairs.
 ROUNDS = 24
 
@@ -115,7 +117,8 @@ def _drawn(sources: DataFrame, total: int, shard_blocks: int) -> DataFrame:
     taken = counts.join(quotas, "number").select("number", "blocks", "shard", (F.col("upto") - F.col("count")).alias("from"), F.least("upto", "quota").alias("to"))
     given = counts.groupBy("number").agg(F.max("upto").alias("from"))
     lacking = quotas.join(given, "number", "left").select("number", "blocks", F.lit(None).cast("long").alias("shard"), F.coalesce("from", F.lit(0)).alias("from"), F.col("quota").alias("to"))
-    slots = taken.unionByName(lacking).where("from < to").withColumn("slot", F.explode(F.expr("sequence(from, to - 1)")))
+    tasks = max(spark.sparkContext.defaultParallelism, total // TASK_SLOTS)
+    slots = taken.unionByName(lacking).where("from < to").repartition(tasks, "number", "shard").withColumn("slot", F.explode(F.expr("sequence(from, to - 1)")))
     seed = F.struct("number", F.floor(F.col("slot") / F.col("blocks")).alias("pass"))
     return slots.select(
         "number",
