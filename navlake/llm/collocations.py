@@ -93,9 +93,9 @@ def _frequent_buckets(documents: DataFrame, k: int, marks: dict, min_count: int)
 
     sums = documents.select("text").mapInArrow(tallied, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
     bit = F.expr("shiftleft(1L, bucket % 64)")
-    found = sums.where(F.col("n") >= min_count).groupBy(F.expr("bucket div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = sums.where(F.col("n") >= min_count).groupBy(F.expr("bucket div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << BUCKET_BITS - 6, np.int64)
-    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
@@ -129,8 +129,10 @@ class PhraseTrie:
     The child of state s for digit d is at ``base[s] + d`` if ``check`` there says s.
     """
 
-    def __init__(self, phrases: list[str]):
-        words, bounds = hashed([p.encode() for p in phrases], _LETTERS)
+    def __init__(self, phrases: pa.Array):
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(phrases)], phrases.cast(pa.string())), "\n")
+        words, _ = hashed([joined[0].as_buffer().to_pybytes()], _LETTERS)
+        bounds = np.append(0, np.cumsum(pc.count_substring(phrases, " ").to_numpy(zero_copy_only=False) + 1)).astype(np.int64)
         self.words = np.unique(words)
         self.digits = 2 if len(self.words) <= 1 << 16 else 3 if len(self.words) <= 1 << 24 else 4
         codes = np.searchsorted(self.words, words)
@@ -151,6 +153,7 @@ class PhraseTrie:
             self.phrase[states[of[done]]] = done
 
     def _grow(self, size: int) -> None:
+        """Make room for ``size`` cells, a quarter more than before at least."""
         size = max(size, len(self.check) * 5 // 4) - len(self.check)
         self.base, self.check, self.phrase = (np.append(a, np.full(size, x, np.int32)) for a, x in ((self.base, 0), (self.check, -1), (self.phrase, -1)))
 
@@ -160,29 +163,30 @@ class PhraseTrie:
         size = np.diff(np.append(first, len(parents)))
         bases = np.zeros(len(first), np.int64)
         random = np.random.default_rng(len(first))
-        for least, most in ((65, 256), (9, 64), (2, 8)):
+        full = np.flatnonzero(size > 64)  # they get rows of their own, whose gaps smaller states fill later
+        if len(full):
+            bases[full] = len(self.check) + 256 * np.arange(len(full))
+            self._grow(len(self.check) + 256 * (len(full) + 1))
+            self.check[np.repeat(bases[full], size[full]) + digits[_within(first[full], size[full])]] = np.repeat(parents[first[full]], size[full])
+        claims = np.empty(0, np.int32)
+        for least, most in ((33, 64), (17, 32), (9, 16), (5, 8), (2, 4)):
             left = np.flatnonzero((size >= least) & (size <= most))
-            if least == 65 and len(left):  # full states get rows of their own; small ones fill the gaps later
-                end = len(self.check)
-                self._grow(end + 256 * len(left))
-                bases[left] = end + 256 * np.arange(len(left))
-                cells = np.repeat(bases[left], size[left]) + digits[_within(first[left], size[left])]
-                self.check[cells] = np.repeat(parents[first[left]], size[left])
-                continue
-            while len(left):
-                tried = random.integers(256, len(self.check) - 256, len(left))
-                cells = np.repeat(tried, size[left]) + digits[_within(first[left], size[left])]
-                owner = np.repeat(np.arange(len(left)), size[left])
-                claims = np.full(len(self.check), -1, np.int32)
+            while len(left):  # few at a time, so that they seldom want the same cells
+                if len(claims) < len(self.check):
+                    claims = np.full(len(self.check), -1, np.int32)
+                some, left = np.split(left, [1 + len(self.check) // (16 * most)])
+                tried = random.integers(256, len(self.check) - 256, len(some))
+                cells = np.repeat(tried, size[some]) + digits[_within(first[some], size[some])]
+                owner = np.repeat(np.arange(len(some)), size[some])
                 claims[cells] = owner
-                good = np.ones(len(left), bool)
+                good = np.ones(len(some), bool)
                 good[owner[(claims[cells] != owner) | (self.check[cells] >= 0)]] = False
-                bases[left[good]] = tried[good]
-                self.check[cells[good[owner]]] = np.repeat(parents[first[left[good]]], size[left[good]])
-                if good.mean() < 0.2:
-                    self._grow(len(self.check) + 2 * int(size[left].sum()))
-                left = left[~good]
-        single = np.flatnonzero(size == 1)
+                bases[some[good]] = tried[good]
+                self.check[cells[good[owner]]] = np.repeat(parents[first[some[good]]], size[some[good]])
+                left = np.append(some[~good], left)
+                if good.mean() < 0.1:
+                    self._grow(0)
+        single = np.flatnonzero(size == 1)  # any free cell will do
         free = np.flatnonzero(self.check[:-256] < 0)
         free = free[free >= 512]
         if len(free) < len(single):
@@ -226,8 +230,8 @@ def phrase_counts(documents: DataFrame, candidates: DataFrame) -> DataFrame:
     spark, out = documents.sparkSession, None
     tries = max(1, -(-candidates.count() // TRIE_PHRASES))
     for part in range(tries):
-        held = candidates.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == part).toPandas()
-        shared = spark.sparkContext.broadcast((PhraseTrie(held["phrase"].tolist()), held["id"].to_numpy(np.int64)))
+        held = candidates.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == part).toArrow()
+        shared = spark.sparkContext.broadcast((PhraseTrie(held["phrase"].combine_chunks()), held["id"].to_numpy()))
         counts = documents.select("lang", "text").mapInArrow(_counting(shared, part == 0), "lang string, id long, n long")
         out = counts if out is None else out.union(counts)
     return out.groupBy("lang", "id").agg(F.sum("n").alias("n"))

@@ -145,9 +145,9 @@ def _document_counts(index: DataFrame, wanted: np.ndarray) -> np.ndarray:
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["term", "n"])
 
-    sums = index.select("terms", "ends").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    sums = index.select("terms", "ends").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(len(wanted), np.int64)
-    out[sums["term"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
+    out[sums["term"].to_numpy()] = sums["n"].to_numpy()
     return out
 
 

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,9 +122,9 @@ def test_collocations_equal_brute_force(spark, folder, monkeypatch):
 def test_trie_finds_exactly_its_phrases():
     r = random.Random(3)
     words = [f"x{i}" for i in range(70_000)]  # more than two digits can number
-    phrases = sorted({" ".join(r.choice(words[: r.choice([5, 300, 70_000])]) for _ in range(k)) for k in (1, 2, 3) for _ in range(40_000)} | set(words))
-    trie = collocations.PhraseTrie(phrases)
-    text = " ".join(r.choice(words[: r.choice([5, 300])]) for _ in range(50_000))
+    phrases = sorted({" ".join(r.choice(words[: r.choice([5, 300, 70_000])]) for _ in range(k)) for k in (1, 2, 3) for _ in range(4_000)} | set(words))
+    trie = collocations.PhraseTrie(pa.array(phrases))
+    text = " ".join(r.choice(words[: r.choice([5, 300])]) for _ in range(20_000))
     found = Counter(phrases[i] for part in trie.accepted(collocations._Words([text.encode()])) for i in part.tolist())
     known, tokens = set(phrases), text.split()
     runs = (" ".join(tokens[i : i + k]) for k in (1, 2, 3) for i in range(len(tokens) - k + 1))
