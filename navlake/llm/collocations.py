@@ -37,7 +37,7 @@ BUCKET_BITS = 28
 #: Phrases in one trie.
 TRIE_PHRASES = 2_000_000
 #: Bytes of text that a task counts at once.
-TEXT_BYTES = 12 << 20
+TEXT_BYTES = 8 << 20
 
 _BREAKS = np.array([chr(b) in ".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _LETTERS = np.array([chr(b) not in " \t.,;:!?\n\x0b\x0c\r" for b in range(256)])
@@ -52,9 +52,9 @@ class _Words:
         self.hashes, bounds = hashed(texts, _LETTERS)
         self.joined = b" ".join(texts).lower()
         self.starts, self.ends = spans(self.joined, _LETTERS)
-        breaks = np.concatenate([[0], np.cumsum(_BREAKS[np.frombuffer(self.joined, np.uint8)])])
+        breaks = np.cumsum(_BREAKS[np.frombuffer(self.joined, np.uint8)], dtype=np.int32)  # up to each byte
         self.follows = np.zeros(len(self.hashes), bool)
-        self.follows[:-1] = breaks[self.starts[1:]] == breaks[self.ends[:-1]]
+        self.follows[:-1] = breaks[self.starts[1:] - 1] == breaks[self.ends[:-1] - 1]
         self.follows[bounds[1:][bounds[1:] > 0] - 1] = False
 
     def runs(self, k: int, marks: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
