@@ -168,7 +168,8 @@ def mixed_pieces(documents: DataFrame, block_words: int = BLOCK_WORDS, shard_blo
         F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("length")).alias("end"),
     )
     drawn = _drawn(sources, total, shard_blocks)
-    pieces = drawn.join(parts.hint("merge"), ["number", "block"])  # both sides grow with the corpus.withColumn("n_words", F.col("end") - F.col("first_word")).drop("end")
+    # both sides grow with the corpus, though the plan can't tell before the slots are counted out
+    pieces = drawn.join(parts.hint("merge"), ["number", "block"]).withColumn("n_words", F.col("end") - F.col("first_word")).drop("end")
     return laid, pieces
 
 
