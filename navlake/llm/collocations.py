@@ -170,7 +170,7 @@ class PhraseTrie:
             self.check[np.repeat(bases[full], size[full]) + digits[_within(first[full], size[full])]] = np.repeat(parents[first[full]], size[full])
         claims = np.empty(0, np.int32)
         for least, most in ((33, 64), (17, 32), (9, 16), (5, 8), (2, 4)):
-            left = np.flatnonzero((size >= least) & (size <= most))
+            left, failed = np.flatnonzero((size >= least) & (size <= most)), 0
             while len(left):  # few at a time, so that they seldom want the same cells
                 if len(claims) < len(self.check):
                     claims = np.full(len(self.check), -1, np.int32)
@@ -184,8 +184,10 @@ class PhraseTrie:
                 bases[some[good]] = tried[good]
                 self.check[cells[good[owner]]] = np.repeat(parents[first[some[good]]], size[some[good]])
                 left = np.append(some[~good], left)
-                if good.mean() < 0.1:
+                failed = failed + 1 if good.mean() < 0.05 else 0
+                if failed == 20:
                     self._grow(0)
+                    failed = 0
         single = np.flatnonzero(size == 1)  # any free cell will do
         free = np.flatnonzero(self.check[:-256] < 0)
         free = free[free >= 512]
