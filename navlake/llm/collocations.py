@@ -32,12 +32,12 @@ from navlake.llm.words import groups, hashed, shingles, spans
 MAX_WORDS, MIN_COUNT = 3, 10
 #: A phrase goes if a longer one around it has at least this percentage of its count.
 CONTAINED_PERCENT = 50
-#: Bits that tell hash buckets apart; the marks of all buckets take 32 MB.
-BUCKET_BITS = 28
+#: Bits that tell hash buckets apart; the marks of all buckets take 16 MB.
+BUCKET_BITS = 27
 #: Phrases in one trie.
 TRIE_PHRASES = 2_000_000
 #: Bytes of text that a task counts at once.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 
 _BREAKS = np.array([chr(b) in ".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _LETTERS = np.array([chr(b) not in " \t.,;:!?\n\x0b\x0c\r" for b in range(256)])
