@@ -41,6 +41,8 @@ TEXT_BYTES = 4 << 20
 
 _BREAKS = np.array([chr(b) in ".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _LETTERS = np.array([chr(b) not in " \t.,;:!?\n\x0b\x0c\r" for b in range(256)])
+#: Input splits that a task counts together, so that fewer partial counts are shuffled.
+TASK_SPLITS = 4
 #: Languages whose counts a task holds at once.
 _HELD_LANGUAGES = 8
 
@@ -278,6 +280,7 @@ def collocations(documents: DataFrame, top: int, max_words: int = MAX_WORDS, min
     together least: score is a * a / (l * r) in millionths.
     """
     documents = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    documents = documents.coalesce(max(documents.sparkSession.sparkContext.defaultParallelism, documents.rdd.getNumPartitions() // TASK_SPLITS))
     candidates = candidate_phrases(documents, max_words, min_count)
     counts = stored(phrase_counts(documents, candidates).join(candidates, "id", "left").select("lang", "phrase", "n"), "phrase-counts")
     totals = counts.where("phrase is null").select("lang", "n")
