@@ -160,20 +160,22 @@ def rejected_lines(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_KEY))
 
 
-def stored_rows(marked: DataFrame, members: DataFrame, partitions: int | None = None) -> DataFrame:
+def stored_rows(marked: DataFrame, members: DataFrame, partitions: int | None = None,
+                by: tuple[str, ...] = ()) -> DataFrame:
     """Rows each month keeps: the winning member's surviving lines of its month.
 
     A fund and date repeated within the member keeps the line with the highest
     line number. Returns ``fund_id, date, quota, ym``. With ``partitions`` the
     rows are range-partitioned on month and fund first and the last-line rule
     runs on that partitioning, so the month write needs no further shuffle.
+    ``by`` names columns of ``marked`` that keep versions of a month apart.
     """
     lines = _attach_members(marked, members)
     kept = lines.where(F.col("winner") & F.col("survives") & (F.col("row_ym") == F.col("member_ym")))
     if partitions:
         kept = kept.repartitionByRange(partitions, "row_ym", "cnpj_fundo")
     return (
-        kept.groupBy("row_ym", "cnpj_fundo", "date")
+        kept.groupBy(*by, "row_ym", "cnpj_fundo", "date")
         .agg(F.max_by("quota", "line_no").alias("quota"))
-        .select(F.col("cnpj_fundo").alias("fund_id"), "date", "quota", F.col("row_ym").cast("int").alias("ym"))
+        .select(*by, F.col("cnpj_fundo").alias("fund_id"), "date", "quota", F.col("row_ym").cast("int").alias("ym"))
     )

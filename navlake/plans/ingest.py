@@ -20,8 +20,6 @@ Runs:
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +31,7 @@ from navlake.operators.common import broadcast_if_small
 from navlake.operators.rates import distinct_files, parse_rate_files, rate_rejects, rates_from_parsed
 from navlake.operators.register import funds_from_lines, register_rejects
 from navlake.plans.store import MEMBERS_SCHEMA, NO_DATE, QUOTE_REJECTS_SCHEMA, RATE_REJECTS_SCHEMA, Store
+from navlake.sources.files import read_archives, read_delimited
 from navlake.sources.landed import Landed
 from navlake.sources.listings import (
     LISTING_MANIFEST_SQL,
@@ -162,11 +161,11 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
 
     Writes, in this order: the replaced months of ``quotes``, the rejected
     lines to ``quote_rejects``, the member report to ``quote_members/<run>``,
-    and finally the ledger. Returns ``{"members": path, "files": n}``.
+    and finally the ledger. ``run_label`` names the run's folders, so a run that is
+    repeated after a stop replaces what it had written. Returns ``{"members": path, "files": n}``.
     """
     spark = store.spark
-    run = f"{run_label}-{uuid.uuid4().hex[:10]}"
-    members_path = store.path(f"quote_members/{run}")
+    members_path = store.path(f"quote_members/{run_label}")
     if not loads:
         return {"members": None, "files": 0}
     load_rows = [(d["file_name"], d["listed_at"], 1, int(d["file_order"])) for d in loads]
@@ -190,7 +189,7 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
 
         # pass 3: quarantine, then the member report from the quarantine counts
         tagged = ql.tag_lines(marked, members_b)
-        rejects_path = store.path(f"quote_rejects/run={run}")
+        rejects_path = store.path(f"quote_rejects/run={run_label}")
         ql.rejected_lines(tagged).select(*QUOTE_REJECTS_SCHEMA.fieldNames()) \
             .write.mode("overwrite").parquet(rejects_path)
         rejected = spark.read.schema(QUOTE_REJECTS_SCHEMA).parquet(rejects_path) \
@@ -220,6 +219,35 @@ def refresh_quotes_full(store: Store, landed: Landed, fetched_at=None, manifests
     return load_quote_versions(store, landed.quote_rows, ordered_loads(files), "full")
 
 
+def raw_quote_lines(spark: SparkSession, folder: str, loads: list[dict]) -> DataFrame:
+    """Lines of the listed quote files as the publisher serves them, from ``folder``.
+
+    Monthly files are CSV, yearly ones ZIP archives of such CSV members. The columns
+    are those of the landed ``quote_rows`` that a load reads; a file's version is
+    its listed time. Listed files that aren't in the folder give no lines.
+    """
+    there = {r["name"]: r["path"] for r in spark.read.format("binaryFile").load(folder)
+             .select("path", F.col("_metadata.file_name").alias("name")).collect()}
+    found = [d for d in loads if d["file_name"] in there]
+    columns = ["cnpj_fundo", "dt_comptc", "vl_quota"]
+
+    def paths(archives: bool) -> list[str]:
+        return [there[d["file_name"]] for d in found if d["file_name"].lower().endswith(".zip") == archives]
+
+    months = read_delimited(spark, paths(False), columns).withColumn("member_name", F.col("file_name"))
+    lines = months.unionByName(read_archives(spark, paths(True), columns)) if paths(True) else months
+    listed = spark.createDataFrame([(d["file_name"], d["listed_at"]) for d in found],
+                                   "file_name string, published_at timestamp_ntz")
+    return lines.join(listed, "file_name").select(
+        *ql.LINE_KEY, "cnpj_fundo", "dt_comptc", F.col("vl_quota").try_cast("double").alias("vl_quota"))
+
+
+def load_raw_quote_files(store: Store, landed: Landed, folder: str, manifests: Manifests | None = None) -> dict:
+    """Load the quote files of the newest listings from ``folder``, by the rules of :func:`refresh_quotes_full`."""
+    loads = ordered_loads(_with_source_rank(quote_listing_files(_manifests(landed, manifests))))
+    return load_quote_versions(store, raw_quote_lines(store.spark, folder, loads), loads, "raw")
+
+
 def changed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Listed files that are new or restated against the ledger.
 
@@ -239,7 +267,7 @@ def refresh_quotes_incremental_run(store: Store, landed: Landed, fetched_at,
     files = html.where((F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
                        & F.col("source").isin(*QUOTE_SOURCES))
     changed = changed_files(_with_source_rank(files), store.ledger())
-    return load_quote_versions(store, landed.quote_rows, ordered_loads(changed), "incr")
+    return load_quote_versions(store, landed.quote_rows, ordered_loads(changed), f"fetch-{fetched_at:%Y%m%dT%H%M%S}")
 
 
 # -- rates -----------------------------------------------------------------------
@@ -274,7 +302,11 @@ def refresh_rates(store: Store, landed: Landed, fetched_at=None, only_unseen: bo
     files = distinct_files(landed.rate_files.join(names, "file_name", "left_semi"))
     parsed = parse_rate_files(files)
     added = store.append_rates(rates_from_parsed(parsed))
-    store.append_table("rate_rejects", rate_rejects(names, parsed), RATE_REJECTS_SCHEMA)
+    rejects = rate_rejects(names, parsed)
+    if only_unseen:  # a repeated run adds no name twice
+        store.append_table("rate_rejects", rejects.join(store.read("rate_rejects"), "file_name", "left_anti"), RATE_REJECTS_SCHEMA)
+    else:
+        store.replace_table("rate_rejects", rejects, RATE_REJECTS_SCHEMA)
     store.record_files(names.select("file_name", F.lit(NO_DATE).alias("last_modified")))
     return added
 

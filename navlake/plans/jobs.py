@@ -355,28 +355,32 @@ def resolve_fund_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_ids(top_matches(Landed(spark, folder).name_queries, funds, 5), funds)
 
 
-def rebuild_quotes_from_history(listings: DataFrame, fund_register: DataFrame, quote_rows: DataFrame,
-                                store: Store) -> DataFrame:
-    """The quotes table a replay of every saved fetch leaves, computed in one pass.
+def history_lines(listings: DataFrame, fund_register: DataFrame, quote_rows: DataFrame,
+                  store: Store) -> tuple[DataFrame, DataFrame]:
+    """The lines that all saved fetches load, marked as loads do, and one row per loaded member.
 
     Every fetch's changed files (:func:`changed_quote_files`) load against
     that fetch's register (:func:`register_by_fetch`); members are ordered by
-    fetch, then file order, then member name, and each month keeps the rows of
-    the last member loaded for it. Used for backfills and to check the
-    run-by-run replay. ``store`` receives the small member table.
+    fetch, then file order, then member name. ``run_order`` is the fetch time.
+    ``store`` receives the small member table.
     """
-    spark = store.spark
-    loads = changed_quote_files(listings).select(
-        "file_name", "listed_at", F.col("fetched_at").alias("run_order"), F.col("load_order").alias("file_order"))
-    load_rows = loads.collect()
-    names = sorted({r["file_name"] for r in load_rows})
-    loads_b = F.broadcast(loads) if len(load_rows) <= 500_000 else loads
+    loads = store._stage(changed_quote_files(listings).select(
+        "file_name", "listed_at", F.col("fetched_at").alias("run_order"), F.col("load_order").alias("file_order")), "history-loads")
+    names = sorted({r["file_name"] for r in loads.select("file_name").distinct().collect()})
     registers = register_by_fetch(listings, fund_register).select(F.col("fetched_at").alias("run_order"), "fund_id")
-    marked = ql.mark_survivors(ql.landed_lines(quote_rows, loads_b, names), registers, ("run_order",))
-    members_path = store.path(f"_staging/history-members-{len(load_rows)}")
-    ql.with_winners(ql.member_months(marked)).write.mode("overwrite").parquet(members_path)
-    members = spark.read.parquet(members_path)
-    return ql.stored_rows(marked, F.broadcast(members) if members.count() <= 500_000 else members)
+    marked = ql.mark_survivors(ql.landed_lines(quote_rows, loads, names), registers, ("run_order",))
+    return marked, store._stage(ql.member_months(marked), "history-members")
+
+
+def rebuild_quotes_from_history(listings: DataFrame, fund_register: DataFrame, quote_rows: DataFrame,
+                                store: Store) -> DataFrame:
+    """The quotes table a replay of every saved fetch leaves, computed in one pass.
+
+    Each month keeps the rows of the last member loaded for it. Used for
+    backfills and to check the run-by-run replay.
+    """
+    marked, members = history_lines(listings, fund_register, quote_rows, store)
+    return ql.stored_rows(marked, ql.with_winners(members).drop("run_order", "file_order"))
 
 
 def quotes_from_history_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,6 +211,11 @@ class Store:
             .parquet(self.path("quotes"))
         )
 
+    def clear_month(self, ym: int) -> None:
+        """Leave a stored month without rows."""
+        fields = [f for f in QUOTES_SCHEMA.fields if f.name != "ym"]
+        self.spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(self.path(f"quotes/ym={ym}"))
+
     def shuffle_partitions(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 

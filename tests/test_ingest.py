@@ -219,3 +219,55 @@ def test_per_fetch_plans(spark, landed):
     by_fetch = _rows(register_by_fetch(landed.listings, landed.fund_register), "fetched_at", "fund_id", "name")
     assert by_fetch == [(f, fid, name) for f in (first, second)
                         for fid, name in (("F1", "ALFA UM FI"), ("F2", "BETA FI"), ("F3", "GAMA Y"))]
+
+
+WHOLE_TABLES = ("funds", "quotes", "rates", "ledger", "register_rejects", "rate_rejects")
+
+
+def _tables(spark, store):
+    """Every table of a store, the quarantine and member reports of all runs included."""
+    out = {name: sorted(map(str, (store.ledger() if name == "ledger" else store.read(name)).collect())) for name in WHOLE_TABLES}
+    for name in ("quote_rejects", "quote_members"):
+        out[name] = sorted(map(str, spark.read.option("recursiveFileLookup", "true").parquet(store.path(name)).collect()))
+    return out
+
+
+def test_a_run_that_stops_and_is_repeated_leaves_the_same_tables(spark, landed):
+    manifests = ingest.Manifests.materialized(Store(spark, new_work_path(spark, "m")), landed.listings)
+    first = ingest.fetch_times(landed.listings)[0]
+    whole = Store(spark, new_work_path(spark, "whole"))
+    ingest.refresh_fetch(whole, landed, first, manifests=manifests)
+    expected = _tables(spark, whole)
+    assert expected["quote_rejects"] and expected["quote_members"]
+    for write in ("replace_months", "record_files", "append_rates", "append_table"):
+        store = Store(spark, new_work_path(spark, f"stopped-{write}"))
+        done = getattr(store, write)
+
+        def stopping(*args, **kwargs):
+            done(*args, **kwargs)
+            raise InterruptedError(write)
+
+        setattr(store, write, stopping)
+        with pytest.raises(InterruptedError):
+            ingest.refresh_fetch(store, landed, first, manifests=manifests)
+        again = Store(spark, store.root)
+        ingest.refresh_fetch(again, landed, first, manifests=manifests)
+        assert _tables(spark, again) == expected, write
+    ingest.refresh_rates(whole, landed)
+    ingest.refresh_rates(whole, landed)
+    assert whole.read("rate_rejects").count() == 1
+
+
+def test_change_log_names_added_revised_and_removed_quotes(spark, landed):
+    from navlake.plans.revisions import quote_changes_by_fetch
+
+    first, second = T(2020, 2, 2, 8), T(2020, 2, 6, 8)
+    log = [tuple(r) for r in quote_changes_by_fetch(spark, landed.folder).orderBy("fetched_at", "date", "fund_id").collect()]
+    assert log == [
+        (first, "F1", dt.date(2019, 11, 29), "added", None, 0.9),
+        (first, "F1", dt.date(2019, 12, 2), "added", None, 2.5),
+        (first, "F2", dt.date(2020, 1, 2), "added", None, 10.0),
+        (first, "F1", dt.date(2020, 1, 3), "added", None, None),
+        (second, "F1", dt.date(2020, 1, 3), "removed", None, None),
+        (second, "F2", dt.date(2020, 1, 3), "added", None, 10.5),
+    ]

@@ -28,12 +28,29 @@ def test_csv_files_bind_columns_by_name(spark):
     _write(f"{root}/b.csv", "TP_FUNDO;VL_QUOTA;CNPJ_FUNDO;DT_COMPTC\nFI;2.5;00.000.002/0001-02;2020-01-02\n"
                             "FIC;2.6;AÇÃO;2020-01-03\n".encode("latin-1"))
     rows = read_delimited(spark, [f"{root}/a.csv", f"{root}/b.csv"], ["cnpj_fundo", "dt_comptc", "vl_quota"]) \
-        .orderBy("file_name", "line_order").collect()
+        .orderBy("file_name", "line_no").collect()
     assert [(r.file_name, r.cnpj_fundo, r.vl_quota) for r in rows] == [
         ("a.csv", "00.000.001/0001-01", "1,5"), ("a.csv", "00.000.001/0001-01", "1.6"),
         ("b.csv", "00.000.002/0001-02", "2.5"), ("b.csv", "AÇÃO", "2.6")]
 
 
+def test_large_csv_files_keep_their_line_order_over_splits(spark):
+    root = local_path(new_work_path(spark, "csv-splits"))
+    lines = [f'"X{i};""{i}""";{i}' for i in range(3000)]  # quoted fields with the separator and quotes in them
+    _write(f"{root}/long.csv", "\r\n".join(["NAME;N", *lines, "", ""]).encode("latin-1"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        assert spark.read.text(f"{root}/long.csv").rdd.getNumPartitions() > 5
+        rows = read_delimited(spark, [f"{root}/long.csv"], ["n", "name", "missing"]).orderBy("line_no").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [(r.n, r.name, r.missing) for r in rows] == [(str(i), f'X{i};"{i}"', None) for i in range(3000)]
+    assert len({r.line_no for r in rows}) == 3000
+
+
 def test_archives_expand_members_in_name_order(spark):
     root = local_path(new_work_path(spark, "zip"))
     buf = io.BytesIO()
