@@ -83,6 +83,12 @@ def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (marks[bucket >> 6] >> (bucket & 63)) & 1 == 1
 
 
+def _merged(documents: DataFrame) -> DataFrame:
+    """The documents in fewer partitions, for steps whose tasks each return most of the phrases."""
+    tasks = documents.rdd.getNumPartitions() // TASK_SPLITS
+    return documents.coalesce(max(tasks, documents.sparkSession.sparkContext.defaultParallelism))
+
+
 def _frequent_buckets(documents: DataFrame, k: int, marks: dict, min_count: int) -> np.ndarray:
     """Marks (one bit each) of the buckets in which runs of k words add up to ``min_count``."""
     shared = documents.sparkSession.sparkContext.broadcast(marks)
@@ -119,7 +125,7 @@ def candidate_phrases(documents: DataFrame, max_words: int = MAX_WORDS, min_coun
                     phrases = [words.phrase(i, k) for i in at[some][first].tolist()]
                     yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.string()), pa.array(n)], ["phrase", "n"])
 
-    phrases = documents.select("text").mapInArrow(listed, "phrase string, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    phrases = _merged(documents.select("text")).mapInArrow(listed, "phrase string, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
     phrases = stored(phrases.where(F.col("n") >= min_count).select("phrase"), "phrases")
     words = phrases.select(F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
     return stored(phrases.union(words).select(F.monotonically_increasing_id().alias("id"), "phrase"), "candidates")
@@ -236,7 +242,7 @@ def phrase_counts(documents: DataFrame, candidates: DataFrame) -> DataFrame:
     for part in range(tries):
         held = candidates.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == part).toArrow()
         shared = spark.sparkContext.broadcast((PhraseTrie(held["phrase"].combine_chunks()), held["id"].to_numpy()))
-        counts = documents.select("lang", "text").mapInArrow(_counting(shared, part == 0), "lang string, id long, n long")
+        counts = _merged(documents.select("lang", "text")).mapInArrow(_counting(shared, part == 0), "lang string, id long, n long")
         out = counts if out is None else out.union(counts)
     return out.groupBy("lang", "id").agg(F.sum("n").alias("n"))
 
@@ -280,7 +286,6 @@ def collocations(documents: DataFrame, top: int, max_words: int = MAX_WORDS, min
     together least: score is a * a / (l * r) in millionths.
     """
     documents = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    documents = documents.coalesce(max(documents.sparkSession.sparkContext.defaultParallelism, documents.rdd.getNumPartitions() // TASK_SPLITS))
     candidates = candidate_phrases(documents, max_words, min_count)
     counts = stored(phrase_counts(documents, candidates).join(candidates, "id", "left").select("lang", "phrase", "n"), "phrase-counts")
     totals = counts.where("phrase is null").select("lang", "n")
