@@ -37,7 +37,7 @@ BUCKET_BITS = 27
 #: Phrases in one trie.
 TRIE_PHRASES = 2_000_000
 #: Bytes of text that a task counts at once.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 _BREAKS = np.array([chr(b) in ".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _LETTERS = np.array([chr(b) not in " \t.,;:!?\n\x0b\x0c\r" for b in range(256)])
@@ -102,6 +102,7 @@ def _frequent_buckets(documents: DataFrame, k: int, marks: dict, min_count: int)
     sums = documents.select("text").mapInArrow(tallied, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
     bit = F.expr("shiftleft(1L, bucket % 64)")
     found = sums.where(F.col("n") >= min_count).groupBy(F.expr("bucket div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    shared.unpersist()
     out = np.zeros(1 << BUCKET_BITS - 6, np.int64)
     out[found["word"].to_numpy()] = found["bits"].to_numpy()
     return out
@@ -127,6 +128,7 @@ def candidate_phrases(documents: DataFrame, max_words: int = MAX_WORDS, min_coun
 
     phrases = _merged(documents.select("text")).mapInArrow(listed, "phrase string, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
     phrases = stored(phrases.where(F.col("n") >= min_count).select("phrase"), "phrases")
+    shared.unpersist()
     words = phrases.select(F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
     return stored(phrases.union(words).select(F.monotonically_increasing_id().alias("id"), "phrase"), "candidates")
 
@@ -256,7 +258,7 @@ def _counting(shared, with_words: bool):
             for lang, n in held.items():
                 some = np.flatnonzero(n)
                 named = np.append(ids, -1)[some]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), pa.array(named), pa.array(n[some])], ["lang", "id", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), pa.array(named), pa.array(n[some].astype(np.int64))], ["lang", "id", "n"])
             held.clear()
 
         for batch in batches:
@@ -264,12 +266,13 @@ def _counting(shared, with_words: bool):
                 if lang not in held:
                     if len(held) == _HELD_LANGUAGES:
                         yield from summed()
-                    held[lang] = np.zeros(len(ids) + 1, np.int64)
+                    held[lang] = np.zeros(len(ids) + 1, np.int32)
                 for _, texts in groups(batch.filter(pc.equal(batch.column(0), lang)).column(1), TEXT_BYTES):
                     words = _Words(texts)
                     held[lang][-1] += len(words.hashes) * with_words
                     for found in trie.accepted(words):
-                        held[lang][:-1] += np.bincount(found, minlength=len(ids))
+                        n = np.bincount(found)
+                        held[lang][: len(n)] += n.astype(np.int32)
         yield from summed()
 
     return counted
