@@ -238,15 +238,20 @@ def _within(first: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def phrase_counts(documents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Count the candidates (id, phrase) in documents (lang, text): lang, id and n; id -1 has the number of words."""
-    spark, out = documents.sparkSession, None
+    """Count the candidates (id, phrase) in documents (lang, text): lang, phrase and n; a null phrase has the number of words."""
+    spark, out, sent = documents.sparkSession, None, []
     tries = max(1, -(-candidates.count() // TRIE_PHRASES))
     for part in range(tries):
         held = candidates.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == part).toArrow()
         shared = spark.sparkContext.broadcast((PhraseTrie(held["phrase"].combine_chunks()), held["id"].to_numpy()))
+        sent.append(shared)
         counts = _merged(documents.select("lang", "text")).mapInArrow(_counting(shared, part == 0), "lang string, id long, n long")
         out = counts if out is None else out.union(counts)
-    return out.groupBy("lang", "id").agg(F.sum("n").alias("n"))
+    sums = out.groupBy("lang", "id").agg(F.sum("n").alias("n"))
+    counts = stored(sums.join(candidates, "id", "left").select("lang", "phrase", "n"), "phrase-counts")
+    for shared in sent:
+        shared.unpersist()
+    return counts
 
 
 def _counting(shared, with_words: bool):
@@ -290,7 +295,7 @@ def collocations(documents: DataFrame, top: int, max_words: int = MAX_WORDS, min
     """
     documents = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     candidates = candidate_phrases(documents, max_words, min_count)
-    counts = stored(phrase_counts(documents, candidates).join(candidates, "id", "left").select("lang", "phrase", "n"), "phrase-counts")
+    counts = phrase_counts(documents, candidates)
     totals = counts.where("phrase is null").select("lang", "n")
     counts = counts.where("phrase is not null")
     phrases = counts.select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words")).where((F.size("words") > 1) & (F.col("a") >= min_count))
