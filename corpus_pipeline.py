@@ -22,15 +22,16 @@ def recognise_language(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows are told apart by a number of their own, so doc_id may be null or repeated;
-    a null one comes last.
+    Rows are told apart by a number of their own, in a column that no other one is
+    named like, so doc_id may be null or repeated; a null one comes last.
     """
-    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates.near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row_number")
-    kept = numbered.select("row_number", order.alias("order")).join(groups, "row_number").groupBy("component_id").agg(F.min("order").alias("first"))
-    return numbered.join(kept.select("first.row_number"), "row_number", "left_semi").select(*docs.columns)
+    row = "row_number" + "_" * max(map(len, docs.columns))
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), row)
+    kept = numbered.select(row, order.alias("order")).join(groups, row).groupBy("component_id").agg(F.min("order").alias("first"))
+    return numbered.join(kept.select(f"first.{row}"), row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

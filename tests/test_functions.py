@@ -119,7 +119,7 @@ def _python_score(q: str, n: str) -> float:
 
 
 def test_similarity_matches_definition(spark):
-    pairs = [("GTI DIMONA BRASIL", "GTI DIMONA BRASIL FUNDO DE ACOES"), ("BRASIL DIMONA", "DIMONA BRASIL"),
+    pairs = [("AZUL CORVO BRASIL", "AZUL CORVO BRASIL FUNDO DE ACOES"), ("BRASIL CORVO", "CORVO BRASIL"),
              ("AB", "ABC"), ("XYZ", "QRS"), ("FUNDO", "FUNDO"), ("A", "B")]
     df = spark.createDataFrame(pairs, "q string, n string")
     got = [r.s for r in df.select(name_similarity("q", "n").alias("s")).collect()]

@@ -14,8 +14,8 @@ from navlake.operators.search import resolve_ids, top_matches, top_matches_block
 @pytest.fixture(scope="module")
 def names(spark):
     # made-up fund names; one apostrophe, shared names, accents
-    rows = [("09.143.435/0001-60", "GTI DIMONA BRASIL FUNDO DE AÇÕES"),
-            ("11.111.111/0001-11", "DIMONA RENDA FIXA FI"),
+    rows = [("55.555.555/0001-55", "AZUL CORVO BRASIL FUNDO DE AÇÕES"),
+            ("11.111.111/0001-11", "CORVO RENDA FIXA FI"),
             ("22.222.222/0001-22", "BRASIL CAPITAL D'OURO FIA"),
             ("33.333.333/0001-33", "BRASIL CAPITAL D'OURO FIA"),
             ("44.444.444/0001-44", "SÃO PAULO AÇÕES")]
@@ -23,16 +23,16 @@ def names(spark):
 
 
 def test_search_ranks_partial_name_first(spark, names):
-    queries = spark.createDataFrame([(1, "gti dimona brasil"), (2, "   "), (3, "sao paulo acoes"),
+    queries = spark.createDataFrame([(1, "azul corvo brasil"), (2, "   "), (3, "sao paulo acoes"),
                                      (4, "são paulo ações"), (5, "capital d'ouro")], "query_id long, text string")
     got = top_matches(queries, names, 5).orderBy("query_id", "rank").collect()
     first = {r.query_id: r for r in got if r.rank == 1}
-    assert first[1].name == "GTI DIMONA BRASIL FUNDO DE AÇÕES"
+    assert first[1].name == "AZUL CORVO BRASIL FUNDO DE AÇÕES"
     assert 2 not in first
     assert first[3].score == pytest.approx(first[4].score) and first[3].score == pytest.approx(100.0)
     assert max(r.rank for r in got if r.query_id == 1) == 4  # four distinct names exist
     ids = {r.query_id: r.fund_id for r in resolve_ids(top_matches(queries, names, 5), names).collect()}
-    assert ids[1] == "09.143.435/0001-60"
+    assert ids[1] == "55.555.555/0001-55"
     assert ids[5] == "22.222.222/0001-22"
 
 
