@@ -32,7 +32,7 @@ def _python_fold(text: str) -> str:
 
 # made-up names and search texts, including decomposed accents and exotic characters
 FOLD_SAMPLES = [
-    "Ações Brasil FIC", "Ãções", "GTI D'IMONA  brasil!!", "  ", "",
+    "Ações Brasil FIC", "Ãções", "AZUL C'ORVO  brasil!!", "  ", "",
     "São Paulo — FIC", "№ 5 ™ ½", "ǅemal ﬁnance", "Ｆｕｌｌｗｉｄｔｈ", "Ελλάδα", "北京 fund 42",
     "x y\tz", "𝐀𝐁𝐂 math",
 ]
