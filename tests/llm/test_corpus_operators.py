@@ -82,15 +82,8 @@ def test_sum_of_squares_needs_hardly_more_than_the_least_sequences():
     assert made <= best_fit * 1.002
 
 
-def test_near_duplicates_equal_brute_force(rows):
-    base = prose(1, 300).split()
-    texts = ODD + [" ".join(base), " ".join(base).upper().replace(" ", "\n")]
-    for i in range(40):
-        changed = list(base)
-        for at in random.Random(i).sample(range(300), i % 12):
-            changed[at] = f"x{i}"
-        texts.append(" ".join(changed))
-    texts += [prose(50 + i, 100) for i in range(20)] + ["two words", "two words"]
+def linked_groups(texts):
+    """Set size, smallest reachable index and whether it is the text's own, by comparing all pairs."""
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
@@ -101,8 +94,35 @@ def test_near_duplicates_equal_brute_force(rows):
         if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
             a, b = sorted((component[i], component[j]))
             component = [a if c == b else c for c in component]
+    return {i: (len(s), c, i == c) for i, (s, c) in enumerate(zip(sets, component))}
+
+
+def changed_copy(words, n, seed, word="x"):
+    copy = list(words)
+    for at in random.Random(seed).sample(range(len(words)), n):
+        copy[at] = f"{word}{seed}"
+    return copy
+
+
+def test_near_duplicates_equal_brute_force(rows):
+    base = prose(1, 300).split()
+    texts = ODD + [" ".join(base), " ".join(base).upper().replace(" ", "\n")]
+    texts += [" ".join(changed_copy(base, i % 12, i)) for i in range(40)]
+    texts += [prose(50 + i, 100) for i in range(20)] + ["two words", "two words"]
+    found = collected(near_duplicates.near_duplicates(rows(texts), words=3, percent=85))
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == linked_groups(texts)
+
+
+@pytest.mark.parametrize("changes", [5, 6])
+def test_no_link_is_lost_among_pages_of_one_template(rows, monkeypatch, changes):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 50)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20_000)
+    template = prose(3, 300).split()
+    pages = [changed_copy(template, changes, i) for i in range(150)]
+    twins = [changed_copy(page, 3, i, "y") for i, page in enumerate(pages)]
+    texts = [" ".join(x) for x in pages + twins]
     found = collected(near_duplicates.near_duplicates(rows(texts), words=3, percent=85))
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {i: (len(s), c, i == c) for i, (s, c) in enumerate(zip(sets, component))}
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == linked_groups(texts)
 
 
 def test_components_of_chains_stars_and_repeated_edges(spark):
