@@ -260,6 +260,11 @@ def changed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.where(listed_day > F.coalesce(F.col("last_modified"), F.lit(NO_DATE))).drop("last_modified")
 
 
+def run_name(fetched_at) -> str:
+    """Name of the scheduled run of a fetch; names sort like the times."""
+    return f"{fetched_at:%Y%m%dT%H%M%S}"
+
+
 def refresh_quotes_incremental_run(store: Store, landed: Landed, fetched_at,
                                    manifests: Manifests | None = None) -> dict:
     """Load the quote files of the fetch at ``fetched_at`` that changed since the ledger."""
@@ -267,7 +272,7 @@ def refresh_quotes_incremental_run(store: Store, landed: Landed, fetched_at,
     files = html.where((F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
                        & F.col("source").isin(*QUOTE_SOURCES))
     changed = changed_files(_with_source_rank(files), store.ledger())
-    return load_quote_versions(store, landed.quote_rows, ordered_loads(changed), f"fetch-{fetched_at:%Y%m%dT%H%M%S}")
+    return load_quote_versions(store, landed.quote_rows, ordered_loads(changed), f"fetch-{run_name(fetched_at)}")
 
 
 # -- rates -----------------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -191,8 +192,12 @@ def member_load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MEMBERS_SCHEMA).parquet(path)
 
 
-def replay_fetches(spark: SparkSession, folder: str, rates: bool) -> Store:
-    """Run every saved fetch in order as a scheduled run against a new store."""
+def replay_fetches(spark: SparkSession, folder: str, rates: bool,
+                   after_run: Callable[[Store, dt.datetime], None] | None = None) -> Store:
+    """Run every saved fetch in order as a scheduled run against a new store.
+
+    ``after_run``, if given, is called with the store and the fetch time after each run.
+    """
     landed = Landed(spark, folder)
     store = Store(spark, new_work_path(spark, "replay"))
     store.create_tables()
@@ -204,6 +209,8 @@ def replay_fetches(spark: SparkSession, folder: str, rates: bool) -> Store:
         out = ingest.refresh_fetch(store, landed, fetched_at, quotes=True, rates=rates, manifests=manifests,
                                    loaded_register=register, register_name=registers[fetched_at])
         register = out["register"]
+        if after_run:
+            after_run(store, fetched_at)
     return store
 
 

@@ -17,7 +17,7 @@ from navlake.session import new_work_path
 from navlake.sources.landed import Landed
 
 
-def _compared(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+def compared(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose quota differs between two tables: the keys, change, old_quota and new_quota.
 
     Two missing prices are equal, a missing one and a number are not.
@@ -47,7 +47,7 @@ def quote_changes(listings: DataFrame, fund_register: DataFrame, quote_rows: Dat
     keys = ["fetched_at", "fund_id", "date"]
     new = rows.withColumn("fetched_at", F.col("run_order"))
     old = rows.where("next is not null").withColumn("fetched_at", F.col("next"))
-    return _compared(old, new, keys)
+    return compared(old, new, keys)
 
 
 def quote_changes_by_fetch(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def repair_months(store: Store, right: DataFrame) -> DataFrame:
     number of dates ``added``, ``removed`` and ``revised``; other months aren't
     written, and a second run finds nothing.
     """
-    changes = _compared(store.quotes(), right, ["ym", "fund_id", "date"])
+    changes = compared(store.quotes(), right, ["ym", "fund_id", "date"])
     counts = [F.count_if(F.col("change") == c).alias(c) for c in ("added", "removed", "revised")]
     report = store._stage(changes.groupBy("ym", "fund_id").agg(*counts), "repairs")
     months = sorted(r["ym"] for r in report.select("ym").distinct().collect())
