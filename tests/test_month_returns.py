@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from navlake.operators import periods
-from navlake.plans import analytics, month_returns
+from navlake.operators import periods, returns
+from navlake.plans import analytics, jobs, month_returns
 from navlake.plans.store import QUOTES_SCHEMA, Store
 from navlake.session import new_work_path
 
@@ -61,7 +61,7 @@ def test_changes_lead_to_the_returns_of_the_last_run(spark, data_dir):
     state = {}
     for r in sorted(changes, key=lambda r: r.fetched_at):
         state[r.fund_id, r.year * 100 + r.month] = r.new_pct
-    quotes = month_returns.jobs.quotes_from_history_job(spark, f"{data_dir}/odd")
-    returns = periods.monthly_returns(analytics.returns.price_returns(analytics.returns.fund_prices(quotes))).collect()
-    expected = {(r.series_id, r.year * 100 + r.month): r.return_pct for r in returns}
+    quotes = jobs.quotes_from_history_job(spark, f"{data_dir}/odd")
+    months = periods.monthly_returns(returns.price_returns(returns.fund_prices(quotes))).collect()
+    expected = {(r.series_id, r.year * 100 + r.month): r.return_pct for r in months}
     assert {k: v for k, v in state.items() if v is not None} == {k: pytest.approx(v, abs=1e-4) for k, v in expected.items()}
