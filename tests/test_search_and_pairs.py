@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from navlake.operators.correlation import all_pairs_correlation
+from navlake.operators.correlation import all_pairs_correlation, block_count
 from navlake.operators.search import resolve_ids, top_matches, top_matches_blocked
 
 
@@ -157,3 +157,39 @@ def test_exact_search_matches_brute_force(spark, data_dir, scale):
     for key, (name, score) in want.items():
         assert got[key][0] == name, key
         assert got[key][1] == pytest.approx(score, rel=1e-12)
+
+
+def test_many_series_are_split_into_few_blocks():
+    # each series is sent once per block
+    assert block_count(150) == 1 and block_count(20_000) == 10 and block_count(120_000) == 60
+
+
+def test_exact_search_deals_names_over_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from navlake.operators import search
+
+    # made-up names and search texts
+    names = spark.range(300).select(F.concat(F.lit("FUNDO "), F.hex(F.xxhash64("id"))).alias("name"))
+    queries = spark.createDataFrame([(1, "fundo a7"), (2, "fndo b"), (3, "zz"), (4, "FUNDO")], "query_id long, text string")
+    parts = []
+    monkeypatch.setattr(search, "PAIRS_PER_TASK", 100)
+    spread = search.spread
+    monkeypatch.setattr(search, "spread", lambda *a, **k: parts.append(spread(*a, **k)) or parts[-1])
+    got = {(r.query_id, r.rank): (r["name"], r.score) for r in search.top_matches(queries, names, 5).collect()}
+    assert parts[0].rdd.getNumPartitions() == 12
+    for query in queries.collect():
+        q = _python_fold(query.text)
+        want = sorted((-_python_score(q, n), n) for n in (r["name"] for r in names.collect()))[:5]
+        assert [got[query.query_id, i + 1] for i in range(5)] == [(n, pytest.approx(-score)) for score, n in want]
+
+
+def test_blocked_search_deals_candidates_over_tasks(spark, names, monkeypatch):
+    from navlake.operators import search
+
+    queries = spark.createDataFrame([(1, "azul corvo"), (2, "capital")], "query_id long, text string")
+    sizes = []
+    spread = search.spread
+    monkeypatch.setattr(search, "spread", lambda df, rows, *keys, **k: sizes.append(rows) or spread(df, rows, *keys, **k))
+    assert {r.query_id for r in search.top_matches_blocked(queries, names, 5).collect()} == {1, 2}
+    assert sizes == [200, 200, 8]  # trigrams of both sides, then pairs
