@@ -25,6 +25,15 @@ def test_alternatives_are_cheaper_and_ranked_by_likeness(spark):
         ("A", 1, "E", 0.95, 252, 2.0), ("A", 2, "D", 0.9000002, 300, 1.5), ("A", 3, "B", 0.9000001, 300, 1.0), ("C", 1, "D", -0.5, 300, 0.5)]
 
 
+def test_tasks_hand_on_only_their_best_rows(spark, monkeypatch):
+    from navlake.operators import common
+
+    monkeypatch.setattr(common, "CUT_ROWS", 7)
+    rows = [(f"K{i % 3}", float(i * 37 % 10), f"T{i * 11 % 50:02}") for i in range(50)]
+    best = common.keep_best(spark.createDataFrame(rows, "key string, distance double, name string").coalesce(1), "key", ["distance", "name"], 2)
+    assert sorted(map(tuple, best.collect())) == sorted(r for k in range(3) for r in sorted(r for r in rows if r[0] == f"K{k}")[:2])
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_no_other_mix_fluctuates_less(seed):
     random = np.random.default_rng(seed)
