@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from navlake.operators.common import spread
 from navlake.plans import analytics as an
 from navlake.plans import jobs
 from navlake.plans.store import Store
@@ -54,15 +55,15 @@ def rolling_returns(store: Store, months: tuple[int, ...] = HOLDING_MONTHS) -> D
     days = series.agg(F.min(F.when(F.col("series_id") == an.RATE_SERIES, F.col("date"))).alias("first"), F.max("date").alias("last"))
     calendar = days.where("first is not null").select(F.explode(F.expr("sequence(first, last)")).alias("date"))
     summed = F.sum(F.coalesce("log_return", F.lit(0.0))).over(Window.orderBy("date"))
-    grown = calendar.join(rates, "date", "left").select("date", summed.alias("rate"))
+    grown = F.broadcast(calendar.join(rates, "date", "left").select("date", summed.alias("rate")))
 
-    ends = funds.withColumn("months", F.explode(F.array(*map(F.lit, months))))
-    ends = ends.select("fund_id", "months", F.expr("add_months(date, -months)").alias("at"), F.lit(1).alias("is_end"), "date", "nav")
-    starts = funds.withColumn("months", F.explode(F.array(*map(F.lit, months))))
-    starts = starts.select("fund_id", "months", F.col("date").alias("at"), F.lit(0).alias("is_end"), "date", "nav")
+    # every quote becomes an end and a start for each of the months
+    funds = spread(funds, 2 * len(months) * store.quotes().count(), "fund_id")
+    points = funds.withColumn("months", F.explode(F.array(*map(F.lit, months)))).withColumn("is_end", F.explode(F.array(F.lit(0), F.lit(1))))
+    points = points.withColumn("at", F.expr("if(is_end = 1, add_months(date, -months), date)"))
     so_far = Window.partitionBy("fund_id", "months").orderBy("at", "is_end").rowsBetween(Window.unboundedPreceding, 0)
     start = F.last(F.when(F.col("is_end") == 0, F.struct("date", "nav")), ignorenulls=True).over(so_far)
-    windows = ends.unionByName(starts).withColumn("start", start).where("is_end = 1 and start is not null")
+    windows = points.withColumn("start", start).where("is_end = 1 and start is not null")
     windows = windows.join(grown.withColumnRenamed("rate", "rate_end"), "date").join(
         grown.select(F.col("date").alias("start_date"), F.col("rate").alias("rate_start")), F.col("start.date") == F.col("start_date"))
     windows = windows.select(

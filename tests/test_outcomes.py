@@ -79,3 +79,13 @@ def test_rolling_returns(store):
     assert got.keys() == expected.keys()
     for key, values in expected.items():
         assert got[key] == pytest.approx(values)
+
+
+def test_holding_periods_are_dealt_by_their_number(spark, data_dir, monkeypatch):
+    from navlake.plans import jobs, outcomes
+
+    sizes, spread = [], outcomes.spread
+    monkeypatch.setattr(outcomes, "spread", lambda df, rows, *keys: sizes.append(rows) or spread(df, rows, *keys))
+    store = jobs.loaded_store(spark, f"{data_dir}/sf0.001", "quotes", "rates", "index_prices")[0]
+    outcomes.rolling_returns(store)
+    assert sizes == [6 * store.quotes().count()]
