@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlake.functions.expressions import exact_iso_date, nan_to_null, year_month
+from navlake.operators.common import spread
 
 MEMBER_KEY = ("file_name", "member_name", "published_at")
 LINE_KEY = MEMBER_KEY + ("line_no",)
@@ -127,6 +128,11 @@ def with_winners(members: DataFrame) -> DataFrame:
     return members.withColumn("winner", F.col("ym").isNotNull() & (F.col("load_order") == last))
 
 
+def winning_lines(members: DataFrame) -> int:
+    """Number of landed lines of the members that supply a month."""
+    return members.where("winner").agg(F.sum("rows_in")).first()[0] or 0
+
+
 def _attach_members(marked: DataFrame, members: DataFrame) -> DataFrame:
     m = members.select(*[F.col(c).alias("_m_" + c) for c in MEMBER_KEY],
                        F.col("ym").alias("member_ym"), "winner", "load_order")
@@ -161,7 +167,7 @@ def rejected_lines(tagged: DataFrame) -> DataFrame:
 
 
 def stored_rows(marked: DataFrame, members: DataFrame, partitions: int | None = None,
-                by: tuple[str, ...] = ()) -> DataFrame:
+                by: tuple[str, ...] = (), rows: int | None = None) -> DataFrame:
     """Rows each month keeps: the winning member's surviving lines of its month.
 
     A fund and date repeated within the member keeps the line with the highest
@@ -169,11 +175,14 @@ def stored_rows(marked: DataFrame, members: DataFrame, partitions: int | None =
     rows are range-partitioned on month and fund first and the last-line rule
     runs on that partitioning, so the month write needs no further shuffle.
     ``by`` names columns of ``marked`` that keep versions of a month apart.
+    ``rows``, the number of lines, lets the tasks grow in number instead of in size.
     """
     lines = _attach_members(marked, members)
     kept = lines.where(F.col("winner") & F.col("survives") & (F.col("row_ym") == F.col("member_ym")))
     if partitions:
         kept = kept.repartitionByRange(partitions, "row_ym", "cnpj_fundo")
+    elif rows is not None:
+        kept = spread(kept, rows, "cnpj_fundo", "date")
     return (
         kept.groupBy(*by, "row_ym", "cnpj_fundo", "date")
         .agg(F.max_by("quota", "line_no").alias("quota"))
