@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake.operators import quote_load as ql
+from navlake.operators.common import spread
 from navlake.plans import jobs
 from navlake.plans.store import Store
 from navlake.session import new_work_path
 from navlake.sources.landed import Landed
 
 
-def compared(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+def compared(old: DataFrame, new: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
     """Rows whose quota differs between two tables: the keys, change, old_quota and new_quota.
 
-    Two missing prices are equal, a missing one and a number are not.
+    Two missing prices are equal, a missing one and a number are not. ``rows``, the
+    number of both tables' rows, lets the tasks grow in number instead of in size.
     """
     both = old.select(*keys, "quota", F.lit(False).alias("new")).unionByName(new.select(*keys, "quota", F.lit(True).alias("new")))
+    if rows is not None:
+        both = spread(both, rows, *keys)
     sides = both.groupBy(*keys).agg(
         F.bool_or(~F.col("new")).alias("before"), F.bool_or("new").alias("after"),
         F.max(F.when(~F.col("new"), F.col("quota"))).alias("old_quota"), F.max(F.when(F.col("new"), F.col("quota"))).alias("new_quota"))
@@ -42,12 +46,13 @@ def quote_changes(listings: DataFrame, fund_register: DataFrame, quote_rows: Dat
     last = F.max("load_order").over(Window.partitionBy("run_order", "ym"))
     members = members.withColumn("winner", F.col("ym").isNotNull() & (F.col("load_order") == last))
     versions = members.where("winner").withColumn("next", F.lead("run_order").over(Window.partitionBy("ym").orderBy("run_order")))
-    rows = ql.stored_rows(marked, members.drop("run_order", "file_order"), by=("run_order",))
+    lines = ql.winning_lines(members)
+    rows = ql.stored_rows(marked, members.drop("run_order", "file_order"), by=("run_order",), rows=lines)
     rows = rows.join(versions.select("run_order", "ym", "next"), ["run_order", "ym"])
     keys = ["fetched_at", "fund_id", "date"]
     new = rows.withColumn("fetched_at", F.col("run_order"))
     old = rows.where("next is not null").withColumn("fetched_at", F.col("next"))
-    return compared(old, new, keys)
+    return compared(old, new, keys, 2 * lines)
 
 
 def quote_changes_by_fetch(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,13 @@ def test_repaired_store_equals_the_full_load(spark, data_dir):
     assert sum(r.added for r in report) == len(after.keys() - before.keys())
     assert sum(r.removed for r in report) == len(before.keys() - after.keys())
     assert sum(r.revised for r in report) == sum(before[k] != after[k] for k in before.keys() & after.keys())
+
+
+def test_more_rows_are_compared_in_more_tasks(spark):
+    from navlake.plans.revisions import compared
+
+    # made-up prices
+    old, new = (spark.createDataFrame([("F", 1, x), ("F", 2, 1.0)], "fund_id string, day int, quota double") for x in (1.0, 2.0))
+    found = compared(old, new, ["fund_id", "day"], rows=10_000_000)
+    assert found.rdd.getNumPartitions() == 10
+    assert [tuple(r) for r in found.collect()] == [("F", 1, "revised", 1.0, 2.0)]
