@@ -4,7 +4,7 @@ Both sides are folded (accents, case and punctuation removed) and deduplicated
 on their folded text first, so each distinct folded query meets each distinct
 folded name once however many raw spellings map to them.
 
-- :func:`top_matches` scores every candidate name for every query: exact
+- :func:`top_matches` compares every candidate name with every query: exact
   top-k, with cost queries × names by definition.
 - :func:`top_matches_blocked` scores only names that share so rare a trigram
   with the query that their trigram overlap can reach a floor (a prefix
@@ -18,11 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlake.functions.names import TRIGRAM_WEIGHT, fold_name, name_similarity, sorted_words, trigrams
-from navlake.operators.common import broadcast_if_small
+from navlake.functions.names import TRIGRAM_WEIGHT, fold_name, name_similarity, sorted_words, trigram_overlap, trigrams
+from navlake.operators.common import broadcast_if_small, spread
 
 MATCH_COLUMNS = ("query_id", "rank", "name", "score")
 
+#: Pairs of texts that a task compares.
+PAIRS_PER_TASK = 500_000
+
 #: The blocked search scores every name whose trigram overlap alone gives this score or more.
 DEFAULT_FLOOR = 40.0
 
@@ -42,6 +45,8 @@ def _prepared(df: DataFrame, text: str, prefix: str) -> DataFrame:
         text,
         sorted_words(text).alias(f"{prefix}_sorted"),
         trigrams(text).alias(f"{prefix}_tri"),
+        # the same as numbers, which are faster to compare
+        F.transform(trigrams(text), lambda g: F.conv(F.hex(g), 16, 10).cast("int")).alias(f"{prefix}_codes"),
     )
 
 
@@ -59,19 +64,34 @@ def _rank(scored: DataFrame, names: DataFrame, k: int) -> DataFrame:
 def top_matches(queries: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most similar names for every query: ``query_id, rank, name, score``.
 
-    Every distinct folded query is scored against every distinct folded name.
-    The query side is broadcast when its distinct count is small, so the names
-    stay where they are and each task scores its own slice of names.
+    Every distinct folded query meets every distinct folded name. The query
+    side is broadcast when its distinct count is small, and the names are dealt
+    over as many tasks as the pairs need. The trigrams of all pairs are compared
+    first: the best of each of ``k`` parts of the names give a score that the
+    ``k`` best names reach. Edit distances, which cost far more, are then computed
+    only for names whose trigrams or length let them reach it.
     """
     fq = folded_queries(queries)
     fn = folded_names(names)
     q_texts = _prepared(fq.select("q").distinct(), "q", "q")
     n_texts = _prepared(fn.select("folded").distinct(), "folded", "n")
-    q_side = broadcast_if_small(q_texts, q_texts.count(), limit=100_000)
-    pairs = n_texts.crossJoin(q_side)
-    scored = pairs.select(
+    n_queries = q_texts.count()
+    n_texts = spread(n_texts, n_queries * n_texts.count(), "folded", per_task=PAIRS_PER_TASK)
+
+    def pairs(q_side: DataFrame) -> DataFrame:
+        overlap = F.lit(TRIGRAM_WEIGHT) * trigram_overlap("q_codes", "n_codes")
+        return n_texts.crossJoin(broadcast_if_small(q_side, n_queries, limit=100_000)).withColumn("overlap", overlap)
+
+    part = F.pmod(F.xxhash64("folded"), F.lit(k))
+    best_of_parts = pairs(q_texts.select("q", "q_codes")).groupBy("q").agg(
+        *[F.coalesce(F.max(F.when(part == i, F.col("overlap"))), F.lit(0.0)).alias(f"_{i}") for i in range(k)])
+    reached = best_of_parts.select("q", F.array_min(F.array(*[f"_{i}" for i in range(k)])).alias("reached"))
+    shorter, longer = (f(F.length("q"), F.length("folded")) for f in (F.least, F.greatest))
+    # a distance is at least the difference of the lengths; the margin covers rounding
+    possible = F.greatest(F.col("overlap"), shorter / longer) >= F.col("reached") - 1e-9
+    scored = pairs(q_texts.join(reached, "q")).where(possible).select(
         "q", "folded",
-        name_similarity("q", "folded", "q_sorted", "n_sorted", "q_tri", "n_tri").alias("score"),
+        name_similarity("q", "folded", "q_sorted", "n_sorted", "q_codes", "n_codes").alias("score"),
     )
     # keep the k best folded names per folded query before fanning out to raw names and query ids
     w = Window.partitionBy("q").orderBy(F.col("score").desc(), F.col("folded"))
@@ -116,7 +136,7 @@ def top_matches_blocked(queries: DataFrame, names: DataFrame, k: int = 5, floor:
     scored = (
         candidates.join(q_texts, "q").join(n_texts, "folded")
         .select("q", "folded",
-                name_similarity("q", "folded", "q_sorted", "n_sorted", "q_tri", "n_tri").alias("score"))
+                name_similarity("q", "folded", "q_sorted", "n_sorted", "q_codes", "n_codes").alias("score"))
     )
     w = Window.partitionBy("q").orderBy(F.col("score").desc(), F.col("folded"))
     best = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
