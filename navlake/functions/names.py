@@ -77,8 +77,8 @@ def fold_name(c: Column | str) -> Column:
     src, dst, expansions = _fold_tables()
     s = F.translate(col_(c), src, dst)
     if expansions:
-        klass = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch, _ in expansions) + "]"
-        s = F.when(s.rlike(klass), _expand(s, expansions)).otherwise(s)
+        # few texts still hold other characters; looking for each expansion by itself would cost more than all the rest
+        s = F.when(s.rlike(r"[^\x00-\x7F]"), _expand(s, expansions)).otherwise(s)
     s = F.regexp_replace(s, r"[^\x00-\x7F]", "")
     s = F.upper(s)
     s = F.regexp_replace(s, r"[^A-Z0-9]+", " ")
