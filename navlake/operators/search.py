@@ -26,6 +26,9 @@ MATCH_COLUMNS = ("query_id", "rank", "name", "score")
 #: Pairs of texts that a task compares.
 PAIRS_PER_TASK = 500_000
 
+#: Usual number of trigrams of a name, to size tasks by.
+TRIGRAMS_PER_NAME = 50
+
 #: The blocked search scores every name whose trigram overlap alone gives this score or more.
 DEFAULT_FLOOR = 40.0
 
@@ -124,17 +127,22 @@ def top_matches_blocked(queries: DataFrame, names: DataFrame, k: int = 5, floor:
     fn = folded_names(names)
     n_texts = _prepared(fn.select("folded").distinct(), "folded", "n")
     q_texts = _prepared(fq.select("q").distinct(), "q", "q")
+    n_queries, n_names = q_texts.count(), n_texts.count()
     frequency = n_texts.select(F.explode("n_tri").alias("g")).groupBy("g").agg(F.count("*").alias("frequency"))
     q = _rarest_first(q_texts, "q", "q_tri", frequency, floor).withColumnsRenamed({"size": "q_size", "in_prefix": "q_in"})
     n = _rarest_first(n_texts, "folded", "n_tri", frequency, floor).withColumnsRenamed({"size": "n_size", "in_prefix": "n_in"})
+    n_grams = TRIGRAMS_PER_NAME * max(n_queries, n_names)
+    q, n = spread(q, n_grams, "g"), spread(n, n_grams, "g")
     # one join for each side's prefix: a common trigram is seldom in a prefix, so few rows meet on it
     by_query = q.where("q_in").join(n, "g").where("q_size <= n_size").select("q", "folded")
     by_name = n.where("n_in").join(q, "g").where("n_size < q_size").select("q", "folded")
     short_queries = n_texts.select("folded").join(F.broadcast(q_texts.where(F.length("q") < 3).select("q")))
     short_names = q_texts.select("q").join(F.broadcast(n_texts.where(F.length("folded") < 3).select("folded")))
-    candidates = by_query.union(by_name).union(short_queries.select("q", "folded")).union(short_names).distinct()
+    candidates = by_query.union(by_name).union(short_queries.select("q", "folded")).union(short_names)
+    # tasks grow in number with the pairs, not in size
+    candidates = spread(candidates, n_queries * n_names, "q", "folded", per_task=PAIRS_PER_TASK).distinct()
     scored = (
-        candidates.join(q_texts, "q").join(n_texts, "folded")
+        candidates.join(broadcast_if_small(q_texts, n_queries), "q").join(broadcast_if_small(n_texts, n_names), "folded")
         .select("q", "folded",
                 name_similarity("q", "folded", "q_sorted", "n_sorted", "q_codes", "n_codes").alias("score"))
     )
