@@ -3,8 +3,8 @@
 A scheduled run replaces whole months of quotes. The table of monthly returns holds,
 for each fund and month, the return and what it is made of: the first and last
 price and the growth between them. A run reads only the quotes of the months that
-it replaced. Other months follow from the stored rows, since a month's first return
-rests on the latest earlier price, however long ago that was.
+it replaced. Later months follow from the stored rows, since a month's first return
+rests on the latest earlier price, however long ago that was; earlier months can't change.
 
 Each run writes the months that it changed to a folder of its own, and a month's
 rows are those of the last run that wrote it. A repeated run reads only earlier
@@ -73,9 +73,15 @@ def refresh_month_returns(store: Store, months: list[int], run: str) -> None:
     if not months:
         return
     stored = month_returns(store, before=run).drop("run").withColumnRenamed("return_pct", "old_pct")
+    earlier = F.col("ym") < min(months)
+    # of the months before the first replaced one, only each fund's latest price matters
+    before = stored.where(earlier & F.col("last_price").isNotNull()).groupBy("fund_id").agg(F.max_by("last_price", "ym").alias("last_price"))
+    before = before.select("fund_id", F.lit(0.0).alias("growth"), F.lit(None).cast("double").alias("first_price"), "last_price",
+                           F.lit(None).cast("double").alias("old_pct"), F.lit(0).alias("ym"))
     fresh = month_growth(store.quotes().where(F.col("ym").isin(months))).withColumn("old_pct", F.lit(None).cast("double"))
     replaced = F.col("ym").isin(months)
-    rows = store._stage(with_returns(stored.where(~replaced).unionByName(fresh)), "month-returns")
+    months_on = with_returns(before.unionByName(stored.where(~earlier & ~replaced)).unionByName(fresh)).where("ym > 0")
+    rows = store._stage(months_on, "month-returns")
     moved = rows.where(~replaced & (F.abs(F.col("return_pct") - F.col("old_pct")) > LEAST_MOVE)).select("ym").distinct()
     touched = [*months, *(r["ym"] for r in moved.collect())]
     rows.where(F.col("ym").isin(touched)).select("fund_id", "growth", "first_price", "last_price", "return_pct", "ym") \

@@ -56,6 +56,25 @@ def test_a_restated_month_revises_the_next_priced_one_and_runs_repeat(spark):
     assert applied(changes) == computed(store)
 
 
+def test_a_run_works_only_on_months_from_the_first_replaced_one(spark, monkeypatch):
+    store = Store(spark, new_work_path(spark, "months-test"))
+    store.create_tables()
+    worked_on, stage = [], store._stage
+
+    def staged(rows, label):
+        out = stage(rows, label)
+        worked_on.append({r.ym for r in out.select("ym").distinct().collect()})
+        return out
+
+    monkeypatch.setattr(store, "_stage", staged)
+    for run, months in (("1", [1, 2, 3]), ("2", [2]), ("3", [3])):
+        rows = [("A", dt.date(2020, m, 2), float(m * int(run)), 202000 + m) for m in months]
+        store.replace_months(spark.createDataFrame(rows, QUOTES_SCHEMA))
+        month_returns.refresh_month_returns(store, [202000 + m for m in months], run)
+        assert {(r.fund_id, r.ym): r.return_pct for r in month_returns.month_returns(store).collect()} == computed(store)
+    assert worked_on == [{202001, 202002, 202003}, {202002, 202003}, {202003}]
+
+
 def test_changes_lead_to_the_returns_of_the_last_run(spark, data_dir):
     changes = month_returns.monthly_return_changes(spark, f"{data_dir}/odd").collect()
     state = {}
