@@ -102,13 +102,19 @@ def member_months(marked: DataFrame, order_cols: tuple[str, ...] = ("run_order",
 
     Returns member key, ``load_order`` (1, 2, ... over all members), ``ym``
     (month of the surviving line with the lowest line number, NULL if none
-    survives) and ``rows_in``. The month is a grouped aggregate, so partial
+    survives) and ``rows_in``. Both are grouped aggregates, so partial
     aggregation runs before the shuffle.
     """
-    members = marked.groupBy(*MEMBER_KEY, *order_cols).agg(
-        F.min(F.when(F.col("survives"), F.struct("line_no", "row_ym"))).alias("_first"),
-        F.count_distinct("line_no").alias("rows_in"),
-    )
+    month = F.when(F.col("survives"), F.col("row_ym"))
+    bit = F.expr("shiftleft(1L, cast(line_no & 63 as int))")
+    # 64 neighbouring lines become one row before anything is shuffled: a bit for each line, so copies count once
+    blocks = marked.groupBy(*MEMBER_KEY, *order_cols, F.shiftright("line_no", 6).alias("_block"), month.alias("_ym")).agg(
+        F.bit_or(bit).alias("_bits"), F.min("line_no").alias("_line"))
+    blocks = blocks.groupBy(*MEMBER_KEY, *order_cols, "_block").agg(
+        F.bit_or("_bits").alias("_bits"),
+        F.min(F.when(F.col("_ym").isNotNull(), F.struct(F.col("_line").alias("line_no"), F.col("_ym").alias("row_ym")))).alias("_first"))
+    members = blocks.groupBy(*MEMBER_KEY, *order_cols).agg(
+        F.min("_first").alias("_first"), F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias("rows_in"))
     order = Window.orderBy(*order_cols, "member_name", "file_name", "published_at")
     return members.select(
         *MEMBER_KEY, *order_cols,
@@ -140,48 +146,57 @@ def _attach_members(marked: DataFrame, members: DataFrame) -> DataFrame:
     return marked.join(m, cond, "inner").drop(*["_m_" + c for c in MEMBER_KEY])
 
 
-def tag_lines(marked: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``reason``: why the member's own rule does not store a line, NULL if it does.
+def _in_month():
+    return F.col("survives") & (F.col("row_ym") == F.col("member_ym"))
+
+
+def fund_days(marked: DataFrame, members: DataFrame, partitions: int) -> DataFrame:
+    """What each member says of each fund and day in its month.
+
+    Returns ``load_order, winner, ym, fund_id, date``, the ``quota`` of the last
+    line, and ``first_line`` and ``last_line``, which differ if the member repeats
+    the day. Rows are range-partitioned on month and fund, so the month write
+    needs no further shuffle. ``members`` has one row per member version; callers
+    hint it for broadcast once its size is known.
+    """
+    lines = _attach_members(marked, members).where(_in_month())
+    lines = lines.select("load_order", "winner", F.col("row_ym").cast("int").alias("ym"), F.col("cnpj_fundo").alias("fund_id"),
+                         "date", "quota", "line_no").repartitionByRange(partitions, "ym", "fund_id")
+    return lines.groupBy("load_order", "winner", "ym", "fund_id", "date").agg(
+        F.max_by("quota", "line_no").alias("quota"), F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+
+
+def rejected_lines(marked: DataFrame, members: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Distinct lines that the member's own rule does not store, with the ``reason``.
 
     Reasons, first that applies: ``unregistered``, ``bad_date``,
     ``other_month``, ``duplicate`` (a later surviving line of the member's
-    month has the same fund and date). ``members`` has one row per member
-    version; callers hint it for broadcast once its size is known.
+    month has the same fund and date). ``repeated`` holds the rows of
+    :func:`fund_days` with more than one line. A line landed twice is reported once.
     """
+    days = repeated.select(F.col("load_order").alias("_member"), F.col("fund_id").alias("_fund"), F.col("date").alias("_date"), "last_line")
     lines = _attach_members(marked, members)
-    in_month = F.col("survives") & (F.col("row_ym") == F.col("member_ym"))
-    same_day = Window.partitionBy(*MEMBER_KEY, "cnpj_fundo", "date")
-    last_line = F.max(F.when(in_month, F.col("line_no"))).over(same_day)
+    same_day = (lines.load_order == days._member) & (lines.cnpj_fundo == days._fund) & (lines.date == days._date)
     reason = (
         F.when(~F.col("registered"), F.lit("unregistered"))
         .when(F.col("date").isNull(), F.lit("bad_date"))
         .when(~F.col("row_ym").eqNullSafe(F.col("member_ym")), F.lit("other_month"))
-        .when(F.col("line_no") < last_line, F.lit("duplicate"))
+        .when(F.col("line_no") < F.col("last_line"), F.lit("duplicate"))
     )
-    return lines.withColumn("reason", reason)
-
-
-def rejected_lines(tagged: DataFrame) -> DataFrame:
-    """Distinct landed lines with a reason (a line landed twice is reported once)."""
-    return tagged.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_KEY))
+    return lines.join(days, same_day, "left").withColumn("reason", reason) \
+        .where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_KEY))
 
 
-def stored_rows(marked: DataFrame, members: DataFrame, partitions: int | None = None,
-                by: tuple[str, ...] = (), rows: int | None = None) -> DataFrame:
+def stored_rows(marked: DataFrame, members: DataFrame, by: tuple[str, ...] = (), rows: int | None = None) -> DataFrame:
     """Rows each month keeps: the winning member's surviving lines of its month.
 
     A fund and date repeated within the member keeps the line with the highest
-    line number. Returns ``fund_id, date, quota, ym``. With ``partitions`` the
-    rows are range-partitioned on month and fund first and the last-line rule
-    runs on that partitioning, so the month write needs no further shuffle.
-    ``by`` names columns of ``marked`` that keep versions of a month apart.
+    line number. Returns ``fund_id, date, quota, ym``. ``by`` names columns of ``marked`` that keep versions of a month apart.
     ``rows``, the number of lines, lets the tasks grow in number instead of in size.
     """
     lines = _attach_members(marked, members)
-    kept = lines.where(F.col("winner") & F.col("survives") & (F.col("row_ym") == F.col("member_ym")))
-    if partitions:
-        kept = kept.repartitionByRange(partitions, "row_ym", "cnpj_fundo")
-    elif rows is not None:
+    kept = lines.where(F.col("winner") & _in_month())
+    if rows is not None:
         kept = spread(kept, rows, "cnpj_fundo", "date")
     return (
         kept.groupBy(*by, "row_ym", "cnpj_fundo", "date")

@@ -20,6 +20,8 @@ Runs:
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,9 @@ INDEX_SERIES = "ibov"
 
 QUOTE_SOURCES = ("daily_hist", "daily")
 
+#: Landed lines for which a quote load writes one file.
+ROWS_PER_FILE = 250_000
+
 LOAD_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("listed_at", T.TimestampNTZType()),
@@ -176,6 +181,7 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
     # the loaded lines feed three passes; keep them for this load only (a lost
     # block is recomputed from the landed files)
     marked = ql.mark_survivors(lines, store.funds()).persist(StorageLevel.MEMORY_AND_DISK)
+    days = None
     try:
         # pass 1: one row per member version (a table the size of the file list),
         # fixed before any row is written
@@ -184,14 +190,16 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
         members = spark.createDataFrame(member_rows, member_table.schema)
         members_b = broadcast_if_small(members, len(member_rows))
 
-        # pass 2: the winners' rows replace their months
-        store.replace_months(ql.stored_rows(marked, members_b, store.shuffle_partitions()), partitioned=True)
+        # pass 2: every member's fund-days; the winners' replace their months
+        tasks = max(1, math.ceil(sum(r["rows_in"] for r in member_rows) / ROWS_PER_FILE))
+        days = ql.fund_days(marked, members_b, tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        store.replace_months(days.where("winner"), partitioned=True)
 
         # pass 3: quarantine, then the member report from the quarantine counts
-        tagged = ql.tag_lines(marked, members_b)
+        repeated = days.where("first_line < last_line")
         rejects_path = store.path(f"quote_rejects/run={run_label}")
-        ql.rejected_lines(tagged).select(*QUOTE_REJECTS_SCHEMA.fieldNames()) \
-            .write.mode("overwrite").parquet(rejects_path)
+        ql.rejected_lines(marked, members_b, broadcast_if_small(repeated, repeated.count())) \
+            .select(*QUOTE_REJECTS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(rejects_path)
         rejected = spark.read.schema(QUOTE_REJECTS_SCHEMA).parquet(rejects_path) \
             .groupBy(*ql.MEMBER_KEY).agg(F.count(F.lit(1)).alias("_rej"))
         report = members.join(rejected, list(ql.MEMBER_KEY), "left").select(
@@ -209,6 +217,8 @@ def load_quote_versions(store: Store, quote_rows: DataFrame, loads: list[dict],
             "file_name string, last_modified date")
         store.record_files(ledger_rows)
     finally:
+        if days is not None:
+            days.unpersist()
         marked.unpersist()
     return {"members": members_path, "files": len(loads), "rejects": rejects_path}
 
