@@ -270,19 +270,31 @@ def changed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.where(listed_day > F.coalesce(F.col("last_modified"), F.lit(NO_DATE))).drop("last_modified")
 
 
+def lines_by_file(store: Store, quote_rows: DataFrame) -> DataFrame:
+    """Landed quote lines kept in one folder per file, so that each of many runs reads only the files it loads."""
+    lines = quote_rows.select(*ql.LINE_KEY, "cnpj_fundo", "dt_comptc", "vl_quota")
+    path = store.path("_staging/lines-by-file")
+    lines.write.mode("overwrite").partitionBy("file_name").parquet(path)
+    return store.spark.read.schema(lines.schema).parquet(path)
+
+
 def run_name(fetched_at) -> str:
     """Name of the scheduled run of a fetch; names sort like the times."""
     return f"{fetched_at:%Y%m%dT%H%M%S}"
 
 
-def refresh_quotes_incremental_run(store: Store, landed: Landed, fetched_at,
-                                   manifests: Manifests | None = None) -> dict:
-    """Load the quote files of the fetch at ``fetched_at`` that changed since the ledger."""
+def refresh_quotes_incremental_run(store: Store, landed: Landed, fetched_at, manifests: Manifests | None = None,
+                                   quote_rows: DataFrame | None = None) -> dict:
+    """Load the quote files of the fetch at ``fetched_at`` that changed since the ledger.
+
+    ``quote_rows`` are the landed lines, if the caller keeps them by file (:func:`lines_by_file`).
+    """
     html = _manifests(landed, manifests).html
     files = html.where((F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
                        & F.col("source").isin(*QUOTE_SOURCES))
     changed = changed_files(_with_source_rank(files), store.ledger())
-    return load_quote_versions(store, landed.quote_rows, ordered_loads(changed), f"fetch-{run_name(fetched_at)}")
+    lines = landed.quote_rows if quote_rows is None else quote_rows
+    return load_quote_versions(store, lines, ordered_loads(changed), f"fetch-{run_name(fetched_at)}")
 
 
 # -- rates -----------------------------------------------------------------------
@@ -363,11 +375,12 @@ def fetch_times(listings: DataFrame) -> list:
 
 def refresh_fetch(store: Store, landed: Landed, fetched_at, quotes: bool = True, rates: bool = True,
                   manifests: Manifests | None = None, loaded_register: str | None = None,
-                  register_name: str | None = None) -> dict:
+                  register_name: str | None = None, quote_rows: DataFrame | None = None) -> dict:
     """One scheduled run: the register first (quotes are filtered by it), then quotes, then rates.
 
     ``loaded_register`` names the register file the funds table already holds,
-    so an unchanged register is not rewritten.
+    so an unchanged register is not rewritten. ``quote_rows`` are the landed
+    lines, if the caller keeps them by file.
     """
     store.create_tables()
     manifests = _manifests(landed, manifests)
@@ -375,7 +388,7 @@ def refresh_fetch(store: Store, landed: Landed, fetched_at, quotes: bool = True,
     # already loaded when the fetch has none (then nothing is rewritten)
     out = {"register": refresh_register(store, landed, fetched_at, manifests, loaded_register, register_name)}
     if quotes:
-        out["quotes"] = refresh_quotes_incremental_run(store, landed, fetched_at, manifests)
+        out["quotes"] = refresh_quotes_incremental_run(store, landed, fetched_at, manifests, quote_rows)
     if rates:
         out["rates"] = refresh_rates(store, landed, fetched_at, only_unseen=True, exact_fetch=True,
                                      manifests=manifests)
