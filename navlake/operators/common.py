@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: size-checked broadcast hints, tasks of bounded size and a first cut to the best rows."""
+"""Helpers shared by the operators: small tables, size-checked broadcast hints, tasks of bounded size and a first cut to the best rows."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # the first cut runs in Python workers; ship this module's code with the task
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +25,12 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMI
     return F.broadcast(df) if rows <= limit else df
 
 
+def small_table(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
+    """A table of a few rows known to the caller. They go along with the query, so no Python task makes them."""
+    columns = {name: [r[i] for r in rows] for i, name in enumerate(schema.fieldNames())}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 #: Rows that a task sorts or groups at once.
 ROWS_PER_TASK = 1_000_000
 

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlake.functions.expressions import exact_iso_date, nan_to_null, year_month
-from navlake.operators.common import spread
+from navlake.operators.common import broadcast_if_small, spread
 
 MEMBER_KEY = ("file_name", "member_name", "published_at")
 LINE_KEY = MEMBER_KEY + ("line_no",)
@@ -55,19 +55,22 @@ def file_load_order(files: DataFrame, run_cols: tuple[str, ...] = ()) -> DataFra
     return files.withColumn("file_order", F.row_number().over(w).cast("int"))
 
 
+def file_lines(quote_rows: DataFrame, file_names: list[str] | None = None) -> DataFrame:
+    """The columns that loads use, of the named files or all; the names are pushed to the Parquet scan."""
+    rows = quote_rows if file_names is None else quote_rows.where(F.col("file_name").isin(file_names))
+    return rows.select(*LINE_KEY, "cnpj_fundo", "dt_comptc", "vl_quota")
+
+
 def landed_lines(quote_rows: DataFrame, loads: DataFrame, file_names: list[str] | None = None) -> DataFrame:
     """Landed lines of the file versions to load (exact copies included).
 
     ``loads`` has ``file_name, listed_at, run_order, file_order`` (and any run
     columns); a version is the set of rows whose ``published_at`` equals the
-    listed time. ``file_names``, when given, is pushed to the Parquet scan.
+    listed time. ``file_names``, when given, limits the files read.
     ``loads`` is one row per listed file; callers hint it for broadcast once
     its size is known.
     """
-    rows = quote_rows
-    if file_names is not None:
-        rows = rows.where(F.col("file_name").isin(file_names))
-    rows = rows.select(*LINE_KEY, "cnpj_fundo", "dt_comptc", "vl_quota")
+    rows = file_lines(quote_rows, file_names)
     load_cols = [c for c in loads.columns if c not in ("file_name", "listed_at")]
     picked = loads.select(F.col("file_name").alias("_f"), F.col("listed_at").alias("_t"), *load_cols)
     return rows.join(
@@ -77,12 +80,15 @@ def landed_lines(quote_rows: DataFrame, loads: DataFrame, file_names: list[str]
     ).drop("_f", "_t")
 
 
-def mark_survivors(lines: DataFrame, funds: DataFrame, run_cols: tuple[str, ...] = ()) -> DataFrame:
+def mark_survivors(lines: DataFrame, funds: DataFrame, run_cols: tuple[str, ...] = (), fund_rows: int | None = None) -> DataFrame:
     """Add ``registered``, ``date``, ``row_ym``, ``survives`` and ``quota`` to landed lines.
 
     ``funds`` has ``fund_id`` (plus the run columns when each run has its own register).
+    ``fund_rows``, its number of rows, lets a register of usual size reach the lines without shuffling them.
     """
     reg = funds.select(*run_cols, F.col("fund_id").alias("_fid")).distinct()
+    if fund_rows is not None:
+        reg = broadcast_if_small(reg, fund_rows)
     cond = [lines[c] == reg[c] for c in run_cols] + [lines.cnpj_fundo == reg._fid]
     joined = lines.join(reg, cond, "left")
     for c in run_cols:
@@ -105,21 +111,20 @@ def member_months(marked: DataFrame, order_cols: tuple[str, ...] = ("run_order",
     survives) and ``rows_in``. Both are grouped aggregates, so partial
     aggregation runs before the shuffle.
     """
-    month = F.when(F.col("survives"), F.col("row_ym"))
     bit = F.expr("shiftleft(1L, cast(line_no & 63 as int))")
+    # the place in its block of 64 lines and the month in one number, so that the smallest is the first line's
+    place = F.expr("shiftleft(line_no & 63, 32) + row_ym")
     # 64 neighbouring lines become one row before anything is shuffled: a bit for each line, so copies count once
-    blocks = marked.groupBy(*MEMBER_KEY, *order_cols, F.shiftright("line_no", 6).alias("_block"), month.alias("_ym")).agg(
-        F.bit_or(bit).alias("_bits"), F.min("line_no").alias("_line"))
-    blocks = blocks.groupBy(*MEMBER_KEY, *order_cols, "_block").agg(
-        F.bit_or("_bits").alias("_bits"),
-        F.min(F.when(F.col("_ym").isNotNull(), F.struct(F.col("_line").alias("line_no"), F.col("_ym").alias("row_ym")))).alias("_first"))
+    blocks = marked.groupBy(*MEMBER_KEY, *order_cols, F.shiftright("line_no", 6).alias("_block")).agg(
+        F.bit_or(bit).alias("_bits"), F.min(F.when(F.col("survives"), place)).alias("_place"))
+    first = F.when(F.col("_place").isNotNull(), F.struct("_block", "_place"))
     members = blocks.groupBy(*MEMBER_KEY, *order_cols).agg(
-        F.min("_first").alias("_first"), F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias("rows_in"))
+        F.min(first).alias("_first"), F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias("rows_in"))
     order = Window.orderBy(*order_cols, "member_name", "file_name", "published_at")
     return members.select(
         *MEMBER_KEY, *order_cols,
         F.row_number().over(order).cast("int").alias("load_order"),
-        F.col("_first.row_ym").alias("ym"),
+        (F.col("_first._place") % 2**32).cast("int").alias("ym"),
         "rows_in",
     )
 
@@ -147,7 +152,12 @@ def _attach_members(marked: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _in_month():
-    return F.col("survives") & (F.col("row_ym") == F.col("member_ym"))
+    """Whether a line survives and lies in its member's month; a line without a date has no month.
+
+    Written as an equality of months, Spark would repeat the reading of the date in
+    filters below the joins, which takes longer than all the rest.
+    """
+    return F.col("registered") & (F.coalesce(F.col("row_ym") - F.col("member_ym"), F.lit(1)) == 0)
 
 
 def fund_days(marked: DataFrame, members: DataFrame, partitions: int) -> DataFrame:

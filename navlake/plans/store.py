@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from navlake.operators.common import small_table
+
 FUNDS_SCHEMA = T.StructType([
     T.StructField("fund_id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -134,7 +136,7 @@ class Store:
         for name, schema in TABLE_SCHEMAS.items():
             if name == "quote_rejects":
                 continue  # one folder per run, created by the run
-            empty = self.spark.createDataFrame([], schema)
+            empty = small_table(self.spark, [], schema)
             writer = empty.write.mode("ignore")
             if name == "quotes":
                 writer = writer.partitionBy("ym")
@@ -178,8 +180,8 @@ class Store:
         return self.read("ledger")
 
     def ledger(self) -> DataFrame:
-        """``file_name, last_modified``: each file's largest logged day."""
-        return self.ledger_log().groupBy("file_name").agg(F.max("last_modified").alias("last_modified"))
+        """``file_name, last_modified``: each file's largest logged day. The log is short: one task groups it."""
+        return self.ledger_log().coalesce(1).groupBy("file_name").agg(F.max("last_modified").alias("last_modified"))
 
     # -- sinks ---------------------------------------------------------------
 
